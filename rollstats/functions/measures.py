@@ -73,9 +73,30 @@ def exact_isqrt(v: Column) -> Column:
     return (r0 + up - down).cast("long")
 
 
-def truncated_stddev(n: Column, s: Column, q: Column) -> Column:
-    """Population standard deviation truncated toward zero, exactly."""
-    return _sql_div(exact_isqrt(variance_numerator(n, s, q)), n)
+def long_isqrt(v: Column) -> Column:
+    """floor(sqrt(v)) for a non-negative 64-bit integer, exact; NULL stays NULL."""
+    r0 = F.floor(F.sqrt(v.cast("double"))).cast("long")
+    up = F.when(F.try_multiply(r0 + 1, r0 + 1) <= v, F.lit(1)).otherwise(F.lit(0))
+    down = F.when(r0 * r0 > v, F.lit(1)).otherwise(F.lit(0))
+    return F.when(v.isNotNull(), r0 + up - down)
+
+
+def long_variance_numerator(n: Column, s: Column, q: Column) -> Column:
+    """n * sumsq - sum^2 in 64 bits; NULL when any step overflows."""
+    return F.try_subtract(F.try_multiply(n.cast("long"), q), F.try_multiply(s.cast("long"), s.cast("long")))
+
+
+def truncated_stddev(n: Column, s: Column, q: Column, q_exact: Column | None = None) -> Column:
+    """Population standard deviation truncated toward zero, exactly.
+
+    ``q`` is the sum of squares; when it is a 64-bit sum that is NULL on
+    overflow, ``q_exact`` (decimal(38,0)) is used in its place, so the common
+    case stays in 64-bit arithmetic.
+    """
+    if q_exact is None:
+        return _sql_div(exact_isqrt(variance_numerator(n, s, q)), n)
+    root = F.coalesce(long_isqrt(long_variance_numerator(n, s, q)), exact_isqrt(variance_numerator(n, s, q_exact)))
+    return _sql_div(root, n)
 
 
 def float_mean(n: Column, s: Column) -> Column:
@@ -83,6 +104,10 @@ def float_mean(n: Column, s: Column) -> Column:
     return s.cast("double") / n.cast("double")
 
 
-def float_stddev_pop(n: Column, s: Column, q: Column) -> Column:
+def float_stddev_pop(n: Column, s: Column, q: Column, q_exact: Column | None = None) -> Column:
     """Population standard deviation as a double, from the exact numerator."""
-    return F.sqrt(variance_numerator(n, s, q).cast("double")) / n.cast("double")
+    if q_exact is None:
+        v = variance_numerator(n, s, q).cast("double")
+    else:
+        v = F.coalesce(long_variance_numerator(n, s, q).cast("double"), variance_numerator(n, s, q_exact).cast("double"))
+    return F.sqrt(v) / n.cast("double")

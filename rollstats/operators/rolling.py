@@ -40,20 +40,56 @@ from rollstats.functions.measures import (
 from rollstats.schema import MEASURES
 
 
-def _over_days(agg_sql: str, keys: tuple[str, ...], preceding_days: int) -> Column:
-    """``agg_sql`` over the key's rows dated from ``preceding_days`` before the
-    current row's date up to it (a RANGE frame on the date)."""
-    part = ", ".join(f"`{k}`" for k in keys)
-    lower = "CURRENT ROW" if preceding_days == 0 else f"INTERVAL {int(preceding_days)} DAYS PRECEDING"
-    return F.expr(f"{agg_sql} OVER (PARTITION BY {part} ORDER BY `date` RANGE BETWEEN {lower} AND CURRENT ROW)")
+def _aligned(day_of_end: Column, slide: int, align: int) -> Column:
+    return F.pmod(day_of_end - F.lit(align), F.lit(slide)) == 0
 
 
-def _with_squares(daily: DataFrame) -> DataFrame:
-    return daily.withColumns({f"_sq_{m}": square_exact(m) for m in MEASURES})
+def _with_lags(daily: DataFrame, keys: tuple[str, ...], carry: tuple[str, ...], size: int) -> DataFrame:
+    """Each daily row with the dates and counts of its key's ``size - 1``
+    preceding rows and the gap to its next date (offset functions, O(1) per row)."""
+    w = Window.partitionBy(*keys).orderBy("date")
+    cols = [F.datediff(F.lead("date").over(w), F.col("date")).alias("_gap")]
+    for j in range(1, size):
+        cols.append(F.lag("date", j).over(w).alias(f"_d{j}"))
+        cols += [F.lag(m, j).over(w).alias(f"_{m}{j}") for m in MEASURES]
+    return daily.select(*keys, "date", *carry, *MEASURES, *cols)
 
 
-def _aligned(day_of_end: Column, slide: int, align: int) -> Column:
-    return F.pmod(day_of_end - F.lit(align), F.lit(slide)) == 0
+def _sums_over_lags(window_end: Column, size: int) -> list[Column]:
+    """n, s_<m> and q_<m> of the window ending at ``window_end`` from the lag
+    columns: a preceding row counts when its date is inside the window.
+
+    q_<m> is a 64-bit sum of squares, NULL on overflow; ``_qx_<m>`` is the
+    exact decimal(38,0) sum, only evaluated where q_<m> is NULL.
+    """
+    start = F.date_sub(window_end, size - 1)
+    inside = [F.coalesce(F.col(f"_d{j}") >= start, F.lit(False)) for j in range(1, size)]
+    n = F.lit(1)
+    for ind in inside:
+        n = n + F.when(ind, F.lit(1)).otherwise(F.lit(0))
+    cols = [n.cast("long").alias("n")]
+    for m in MEASURES:
+        x0 = F.col(m)
+        s = x0
+        q = F.try_multiply(x0, x0)
+        for j, ind in enumerate(inside, start=1):
+            xj = F.col(f"_{m}{j}")
+            s = s + F.when(ind, xj).otherwise(F.lit(0))
+            q = F.try_add(q, F.when(ind, F.try_multiply(xj, xj)).otherwise(F.lit(0)))
+        cols += [s.alias(f"s_{m}"), q.alias(f"q_{m}")]
+    return cols
+
+
+def _exact_square_sums(window_end: Column, size: int) -> list[Column]:
+    start = F.date_sub(window_end, size - 1)
+    out = []
+    for m in MEASURES:
+        q = square_exact(m)
+        for j in range(1, size):
+            inside = F.coalesce(F.col(f"_d{j}") >= start, F.lit(False))
+            q = q + F.when(inside, square_exact(f"_{m}{j}")).otherwise(F.lit(0).cast("decimal(38,0)"))
+        out.append(q.cast("decimal(38,0)").alias(f"_qx_{m}"))
+    return out
 
 
 def window_sums(
@@ -65,8 +101,8 @@ def window_sums(
     align: int = 0,
 ) -> DataFrame:
     """Per window: keys, window_end, date, carried columns, current counts,
-    ``n`` and per measure ``s_<m>`` (sum, long) and ``q_<m>`` (sum of squares,
-    decimal(38,0)).
+    ``n``, and per measure ``s_<m>`` (sum), ``q_<m>`` (64-bit sum of squares,
+    NULL on overflow) and ``_qx_<m>`` (exact sum of squares, decimal(38,0)).
 
     ``daily`` must be unique per ``(keys, date)``.
     """
@@ -74,35 +110,23 @@ def window_sums(
         raise ValueError("window size and slide must be positive")
     if not keys:
         return _window_sums_by_expand(daily, carry, size, slide, align)
-    w = Window.partitionBy(*keys).orderBy("date")
-    gap = F.datediff(F.lead("date").over(w), F.col("date"))
-    framed_cols = [gap.alias("_gap")]
-    for k in range(size):
-        back = size - 1 - k
-        framed_cols.append(_over_days("count(1)", keys, back).alias(f"_n{k}"))
-        for m in MEASURES:
-            framed_cols.append(_over_days(f"sum(`{m}`)", keys, back).alias(f"_s{k}_{m}"))
-            framed_cols.append(_over_days(f"sum(`_sq_{m}`)", keys, back).alias(f"_q{k}_{m}"))
-    framed = _with_squares(daily).select(*keys, "date", *carry, *MEASURES, *framed_cols)
-    entries = [
-        F.struct(
-            F.lit(k).alias("k"), F.col(f"_n{k}").alias("n"),
-            *[F.col(f"_{p}{k}_{m}").alias(f"{p}_{m}") for m in MEASURES for p in ("s", "q")],
-        )
-        for k in range(size)
-    ]
-    framed = framed.select(*keys, "date", *carry, *MEASURES, "_gap", F.explode(F.array(*entries)).alias("_w"))
-    keep = F.col("_gap").isNull() | (F.col("_w.k") < F.col("_gap"))
+    lagged = _with_lags(daily, keys, carry, size)
+    k = F.explode(F.sequence(F.lit(0), F.lit(size - 1)))
+    windows = lagged.select("*", k.alias("_k")).where(F.col("_gap").isNull() | (F.col("_k") < F.col("_gap")))
+    windows = windows.withColumn("window_end", F.date_add("date", F.col("_k")))
     if slide > 1:
-        keep = keep & _aligned(F.unix_date("date") + F.col("_w.k"), slide, align)
-    return framed.where(keep).select(
-        *keys,
-        F.date_add("date", F.col("_w.k")).alias("window_end"),
-        "date",
-        *carry,
-        *MEASURES,
-        F.col("_w.n").alias("n"),
-        *[F.col(f"_w.{p}_{m}").alias(f"{p}_{m}") for m in MEASURES for p in ("s", "q")],
+        windows = windows.where(_aligned(F.unix_date("window_end"), slide, align))
+    return _finish_sums(windows, keys, carry, size)
+
+
+def _finish_sums(windows: DataFrame, keys: tuple[str, ...], carry: tuple[str, ...], size: int) -> DataFrame:
+    end = F.col("window_end")
+    exact = _exact_square_sums(end, size)
+    sums = windows.select("*", *_sums_over_lags(end, size))
+    return sums.select(
+        *keys, "window_end", "date", *carry, *MEASURES, "n",
+        *[c for m in MEASURES for c in (F.col(f"s_{m}"), F.col(f"q_{m}"))],
+        *[F.when(F.col(f"q_{m}").isNull(), x).alias(f"_qx_{m}") for m, x in zip(MEASURES, exact)],
     )
 
 
@@ -116,8 +140,9 @@ def _window_sums_by_expand(daily: DataFrame, carry: tuple[str, ...], size: int,
     aggs = [F.max("date").alias("date"), F.count(F.lit(1)).alias("n")]
     aggs += [F.max_by(c, "date").alias(c) for c in (*carry, *MEASURES)]
     for m in MEASURES:
-        aggs += [F.sum(m).alias(f"s_{m}"), F.sum(square_exact(m)).alias(f"q_{m}")]
-    return expanded.groupBy("window_end").agg(*aggs)
+        aggs += [F.sum(m).alias(f"s_{m}"), F.sum(square_exact(m)).alias(f"_qx_{m}")]
+    sums = expanded.groupBy("window_end").agg(*aggs)
+    return sums.withColumns({f"q_{m}": F.lit(None).cast("long") for m in MEASURES})
 
 
 def statistics_from_sums(sums: DataFrame, keys: tuple[str, ...], carry: tuple[str, ...]) -> DataFrame:
@@ -133,7 +158,7 @@ def statistics_from_sums(sums: DataFrame, keys: tuple[str, ...], carry: tuple[st
     for m in MEASURES:
         s, q = F.col(f"s_{m}"), F.col(f"q_{m}")
         cols += [F.col(m).cast("long").alias(m), truncated_mean(n, s).alias(f"{m}_avg"),
-                 truncated_stddev(n, s, q).alias(f"{m}_stddev")]
+                 truncated_stddev(n, s, q, F.col(f"_qx_{m}")).alias(f"{m}_stddev")]
     return sums.select(*cols)
 
 
@@ -156,7 +181,8 @@ def rolling_moments_float(daily: DataFrame, key: str = "municipality", size: int
     cols = [F.col("window_end"), F.col(key), F.col("date"), n.cast("long").alias("n_days")]
     for m in MEASURES:
         s, q = F.col(f"s_{m}"), F.col(f"q_{m}")
-        cols += [float_mean(n, s).alias(f"{m}_mean"), float_stddev_pop(n, s, q).alias(f"{m}_stddev_pop")]
+        cols += [float_mean(n, s).alias(f"{m}_mean"),
+                 float_stddev_pop(n, s, q, F.col(f"_qx_{m}")).alias(f"{m}_stddev_pop")]
     return sums.select(*cols)
 
 
@@ -173,17 +199,9 @@ def trailing_statistics(
     are the window rows whose ``window_end`` equals their ``date``. With
     ``latest_only`` only each key's last present date is kept.
     """
-    w = Window.partitionBy(key).orderBy("date")
-    back = size - 1
-    n = _over_days("count(1)", (key,), back)
-    cols = [F.col(key), F.col("date"), *[F.col(c) for c in carry], n.cast("long").alias("n_days")]
-    for m in MEASURES:
-        s = _over_days(f"sum(`{m}`)", (key,), back)
-        q = _over_days(f"sum(`_sq_{m}`)", (key,), back)
-        cols += [F.col(m).cast("long").alias(m), truncated_mean(n, s).alias(f"{m}_avg"),
-                 truncated_stddev(n, s, q).alias(f"{m}_stddev")]
-    squared = _with_squares(daily)
-    if not latest_only:
-        return squared.select(*cols)
-    last = F.lead("date").over(w).isNull()
-    return squared.select(*cols, last.alias("_last")).where("_last").drop("_last")
+    lagged = _with_lags(daily, (key,), carry, size)
+    if latest_only:
+        lagged = lagged.where(F.col("_gap").isNull())
+    sums = _finish_sums(lagged.withColumn("window_end", F.col("date")), (key,), carry, size)
+    stats = statistics_from_sums(sums, (key,), carry)
+    return stats.drop("window_end").select(key, "date", *[c for c in stats.columns if c not in ("window_end", "date", key)])
