@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rollstats import operators as ops
+from rollstats.operators import lateness
 from rollstats.functions.timefmt import instant_text_date_part, instant_text_to_date
 from rollstats.session import scratch_path
 from rollstats.sources import exports, feed
@@ -123,6 +124,12 @@ def trend_from_reports(spark: SparkSession, tables_dir: str,
     return ops.trend_series(stats, municipalities, cutoff, KEY, leading=("window_end",))
 
 
+def late_report_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows a zero-lateness report stream (one batch per publication) leaves
+    out of at least one window, with how many windows each misses."""
+    return lateness.late_report_rows(read_case_reports(spark, tables_dir), delay_days=0, size=7)
+
+
 # --- data quality ------------------------------------------------------------------------------
 
 def province_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
