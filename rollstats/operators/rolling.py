@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from rollstats.functions.measures import (
     float_mean,
     float_stddev_pop,
+    long_variance_numerator,
     square_exact,
     truncated_mean,
     truncated_stddev,
@@ -59,8 +60,9 @@ def _sums_over_lags(window_end: Column, size: int) -> list[Column]:
     """n, s_<m> and q_<m> of the window ending at ``window_end`` from the lag
     columns: a preceding row counts when its date is inside the window.
 
-    q_<m> is a 64-bit sum of squares, NULL on overflow; ``_qx_<m>`` is the
-    exact decimal(38,0) sum, only evaluated where q_<m> is NULL.
+    q_<m> is a 64-bit sum of squares, NULL on overflow; the exact
+    decimal(38,0) sum ``_qx_<m>`` is only evaluated where the 64-bit
+    variance numerator overflows.
     """
     start = F.date_sub(window_end, size - 1)
     inside = [F.coalesce(F.col(f"_d{j}") >= start, F.lit(False)) for j in range(1, size)]
@@ -102,7 +104,8 @@ def window_sums(
 ) -> DataFrame:
     """Per window: keys, window_end, date, carried columns, current counts,
     ``n``, and per measure ``s_<m>`` (sum), ``q_<m>`` (64-bit sum of squares,
-    NULL on overflow) and ``_qx_<m>`` (exact sum of squares, decimal(38,0)).
+    NULL on overflow) and ``_qx_<m>`` (exact sum of squares, decimal(38,0),
+    set only where the 64-bit variance numerator overflows).
 
     ``daily`` must be unique per ``(keys, date)``.
     """
@@ -126,7 +129,8 @@ def _finish_sums(windows: DataFrame, keys: tuple[str, ...], carry: tuple[str, ..
     return sums.select(
         *keys, "window_end", "date", *carry, *MEASURES, "n",
         *[c for m in MEASURES for c in (F.col(f"s_{m}"), F.col(f"q_{m}"))],
-        *[F.when(F.col(f"q_{m}").isNull(), x).alias(f"_qx_{m}") for m, x in zip(MEASURES, exact)],
+        *[F.when(long_variance_numerator(F.col("n"), F.col(f"s_{m}"), F.col(f"q_{m}")).isNull(), x).alias(f"_qx_{m}")
+          for m, x in zip(MEASURES, exact)],
     )
 
 
