@@ -21,7 +21,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -111,7 +111,7 @@ def _crowd_links(crowd: DataFrame, max_bits: int) -> DataFrame:
     far = crowd.select(
         F.col("fingerprint").alias("a"), F.explode(_longs(_flips(bits, (max_bits + 1) // 2))).alias("flip")
     ).select("a", F.col("a").bitwiseXOR(F.col("flip")).alias("point"))
-    return far.join(near, "point").where("a <> b").select("a", "b").distinct()
+    return far.join(near.hint("merge"), "point").where("a <> b").select("a", "b").distinct()
 
 
 def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, crowd: int = CROWD) -> DataFrame:
@@ -121,8 +121,8 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, crowd: int =
     row, but the connected groups are those of all close pairs.
     """
     points = _variants(prints, max_bits)
-    met = stored(points.groupBy("block", "point").agg(F.count("*").alias("members")).where("members > 1"), "met")
-    members = stored(points.join(met, ["block", "point"]), "members")
+    sharing = F.count("*").over(Window.partitionBy("point", "block"))
+    members = stored(points.withColumn("members", sharing).where("members > 1"), "meetings")
     few = members.where(F.col("members") <= crowd).select("block", "point", "fingerprint")
     pairs = (
         few.withColumnRenamed("fingerprint", "a")
