@@ -32,7 +32,7 @@ def with_first_open_window(reports: DataFrame, delay_days: int = 0, size: int =
     when its publication arrives (its own date when nothing is closed), and
     ``missed_windows``: how many of its ``size`` windows were already closed."""
     marks = arrival_watermarks(reports, published)
-    joined = reports.join(marks, published, "left")
+    joined = reports.join(F.broadcast(marks), published, "left")
     closed_before = F.date_sub(F.col("_seen_max"), int(delay_days))
     first_open = F.when(F.col("_seen_max").isNull(), F.col("date")).otherwise(F.greatest(F.col("date"), closed_before))
     missed = F.least(F.lit(size), F.greatest(F.lit(0), F.datediff(first_open, F.col("date"))))

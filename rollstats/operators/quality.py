@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollstats.functions.measures import key_text
+from rollstats.session import scratch_path
 
 REPORT_VALUE_COLUMNS = ("date", "municipality", "province", "type", "number", "number_cumulative")
 
@@ -64,12 +65,16 @@ def ordered_levels(df: DataFrame, col: str, name: str = "level") -> DataFrame:
     """Distinct values of ``col`` (NULL as '') with their 1-based position in
     ascending binary order.
 
-    The distinct values are range-partitioned and numbered inside each
-    partition; the per-partition counts (one row per partition) are turned
-    into offsets and broadcast back. No step gathers all values in one task.
+    The distinct values are range-partitioned and written once with their
+    partition's number, so that all later steps see the same ranges. They are
+    numbered inside each partition; the per-partition counts (one row per
+    partition) are turned into offsets and broadcast back. No step gathers all
+    values in one task.
     """
     keys = df.select(key_text(col).alias(col)).distinct()
-    ranged = keys.repartitionByRange(col).withColumn("_part", F.spark_partition_id())
+    path = scratch_path(df.sparkSession, "levels")
+    keys.repartitionByRange(col).withColumn("_part", F.spark_partition_id()).write.parquet(path)
+    ranged = df.sparkSession.read.schema(f"`{col}` string, _part int").parquet(path)
     local = ranged.withColumn("_pos", F.row_number().over(Window.partitionBy("_part").orderBy(col)))
     counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

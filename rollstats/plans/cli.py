@@ -1,6 +1,6 @@
 """Command-line jobs, for ``spark-submit`` or ``python -m rollstats.plans.cli``.
 
-    rolling-statistics --input REPORT_CSV_PATH --output FOLDER [--size 7] [--multi-line]
+    rolling-statistics --input REPORT_CSV_PATH --output FOLDER [--size 7]
         Read report CSV files (header-bound columns, bad input fails the job),
         compute the rolling statistics and write the 12-column CSV export.
 
@@ -22,8 +22,8 @@ from rollstats.sources import exports
 from rollstats.sources.report_csv import read_report_csv
 
 
-def rolling_statistics_files(spark, input_path: str, output_path: str, size: int = 7, multi_line: bool = False) -> None:
-    reports = read_report_csv(spark, input_path, multi_line=multi_line)
+def rolling_statistics_files(spark, input_path: str, output_path: str, size: int = 7) -> None:
+    reports = read_report_csv(spark, input_path)
     stats = ops.rolling_statistics(ops.daily_totals(reports), size=size)
     exports.export_statistics(stats, output_path)
 
@@ -42,7 +42,6 @@ def main(argv: list[str] | None = None) -> None:
     roll.add_argument("--input", required=True)
     roll.add_argument("--output", required=True)
     roll.add_argument("--size", type=int, default=7)
-    roll.add_argument("--multi-line", action="store_true")
     trend = sub.add_parser("trend-report")
     trend.add_argument("--input", required=True)
     trend.add_argument("--output", required=True)
@@ -51,7 +50,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = build_session(f"rollstats-{args.job}")
     if args.job == "rolling-statistics":
-        rolling_statistics_files(spark, args.input, args.output, args.size, args.multi_line)
+        rolling_statistics_files(spark, args.input, args.output, args.size)
     else:
         trend_report_files(spark, args.input, args.output, args.municipality or list(TREND_MUNICIPALITIES), args.cutoff)
 

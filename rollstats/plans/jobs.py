@@ -18,7 +18,8 @@ from rollstats.operators import lateness
 from rollstats.functions.timefmt import instant_text_date_part, instant_text_to_date
 from rollstats.session import scratch_path
 from rollstats.sources import exports, feed
-from rollstats.sources.tables import read_case_reports, read_feed_lines, read_stat_exports
+from rollstats.sources.report_csv import reports_from_contents
+from rollstats.sources.tables import read_case_reports, read_feed_lines, read_report_files, read_stat_exports
 
 # Municipalities and cutoff of the trend chart on the stored tables.
 TREND_MUNICIPALITIES = ("Veldhaven", "Oosterbrug", "Kwelderum")
@@ -222,3 +223,27 @@ def validate_report_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def file_validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per raw report file: publication date, header, counts and validity."""
     return feed.file_validation_summary(read_feed_lines(spark, tables_dir))
+
+
+# --- whole report files ------------------------------------------------------------------------
+
+def csv_scan_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed report rows of whole CSV files; any bad record fails the run."""
+    return reports_from_contents(read_report_files(spark, tables_dir))
+
+
+def csv_rolling_statistics(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Report CSV files in, statistics CSV out, returned read back as text."""
+    path = path or scratch_path(spark, "csv-statistics")
+    exports.export_statistics(ops.rolling_statistics(ops.daily_totals(csv_scan_reports(spark, tables_dir))), path)
+    return exports.read_statistics_export(spark, path)
+
+
+def csv_trend_report(spark: SparkSession, tables_dir: str,
+                     municipalities: Sequence[str] = TREND_MUNICIPALITIES,
+                     cutoff: str | dt.date = TREND_CUTOFF) -> DataFrame:
+    """The trend series of report CSV files, by way of the exported statistics folder."""
+    path = scratch_path(spark, "csv-statistics")
+    csv_rolling_statistics(spark, tables_dir, path)
+    typed = exports.typed_statistics(exports.read_statistics_csv(spark, path))
+    return ops.facet_order(ops.trend_series(typed, municipalities, cutoff, KEY))

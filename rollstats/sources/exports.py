@@ -108,17 +108,30 @@ def read_daily_export(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_statistics_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read statistics CSV files that each start with a header, binding the 12
-    columns by header name and casting them to the export schema.
+    """Read statistics CSV files, binding the 12 columns by header name and
+    casting them to the export schema.
 
-    Extra columns are ignored; a missing column fails the read. Files are
-    expected to share one header layout.
+    Files may each start with a header, or one header line may stand for the
+    whole folder. A file without a header takes the folder's only layout; if
+    the layouts differ it fails the read, as does a missing column.
     """
-    raw = spark.read.options(**CSV_READ_OPTIONS).csv(path, header=True)
-    missing = [c for c in statistics_export_columns() if c not in raw.columns]
-    if missing:
-        raise ValueError(f"statistics CSV lacks columns: {missing}")
-    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in STATISTICS_EXPORT_SCHEMA.fields])
+    names = statistics_export_columns()
+    raw = spark.read.options(**CSV_READ_OPTIONS).csv(path, header=False)
+    rows = raw.select(F.col("_metadata.file_path").alias("_file"), F.array(*raw.columns).alias("_cells"))
+    is_header = F.forall(F.array(*map(F.lit, names)), lambda n: F.coalesce(F.array_contains(F.col("_cells"), n), F.lit(False)))
+    headers = rows.where(is_header).select("_file", F.col("_cells").alias("_names")).distinct()
+    layouts = [r["_names"] for r in headers.select("_names").distinct().limit(2).collect()]
+    if not layouts:
+        raise ValueError(f"no header with the columns {names} in {path}")
+    data = rows.where(~is_header)
+    if len(layouts) == 1:
+        bound = data.withColumn("_names", F.array(*map(F.lit, layouts[0])))
+    else:
+        bound = data.join(headers, "_file", "left").withColumn(
+            "_names", F.coalesce("_names", F.raise_error(F.concat(F.lit("no header in "), "_file")).cast("array<string>"))
+        )
+    cell = lambda name: F.element_at("_cells", F.array_position("_names", name).cast("int"))
+    return bound.select(*[cell(f.name).cast(f.dataType).alias(f.name) for f in STATISTICS_EXPORT_SCHEMA.fields])
 
 
 def checked_exports(exports: DataFrame) -> DataFrame:

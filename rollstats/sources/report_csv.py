@@ -1,13 +1,14 @@
 """Report CSV files read straight from storage, failing on bad input.
 
-The six report columns are bound by header name; other columns are ignored.
-An unknown type, a date not written exactly yyyy-MM-dd, or a count that is
-not empty or a 32-bit integer fails the job, as does a missing header. The
+Every file binds its cells by its own header: column order, extra columns and
+line ends may differ between files. A missing header, a record whose cell count
+differs from the header's, an unknown type, a date not written exactly
+yyyy-MM-dd, or a count that is not empty or a 32-bit integer fails the job. The
 checks sit in a filter so that column pruning cannot drop them.
 
-Every file must share one header layout (Spark names columns from the first
-file's header). Files with quoted line breaks need ``multi_line=True``, which
-reads each file in one task.
+A file is read as one row and split into records there, since quoted cells may
+hold line breaks; files are deliveries of a month or less. For files of any
+size, number the records first and use ``sources.feed``.
 """
 
 from __future__ import annotations
@@ -15,25 +16,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollstats.functions.csvtext import is_int32_text, optional_int
+from rollstats.functions.csvtext import is_int32_text, optional_int, split_record
 from rollstats.functions.timefmt import parse_date_text
 from rollstats.schema import MEASURE_CODES, REPORT_HEADERS
 
+# A record runs to the next line break outside double quotes.
+_RECORDS = r'(?:\A|\n)((?:[^"\n]++|"[^"]*+")*+)'
+
 
 def _fail_unless(ok, message: str, text):
     return F.when(ok, F.lit(True)).otherwise(F.raise_error(F.concat(F.lit(message), F.coalesce(text, F.lit("NULL")))))
 
 
-def read_report_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Typed report rows: date, municipality, province, type, number, number_cumulative."""
-    raw = spark.read.options(
-        header="true", quote='"', escape='"', mode="FAILFAST", multiLine=str(multi_line).lower(),
-        ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
-    ).csv(path)
-    missing = [h for h in REPORT_HEADERS if h not in raw.columns]
-    if missing:
-        raise ValueError(f"report CSV lacks columns: {missing}")
-    text = raw.select(*[F.coalesce(F.col(h), F.lit("")).alias(c) for h, c in REPORT_HEADERS.items()])
+def reports_from_contents(files: DataFrame, name: str = "file_name", content: str = "content") -> DataFrame:
+    """Typed report rows from one row per file: date, municipality, province,
+    type, number, number_cumulative. Repeated records are kept; a line end at the
+    end of a file starts no record."""
+    records = F.regexp_extract_all(F.col(content), F.lit(_RECORDS), F.lit(1))
+    split = files.select(F.col(name).alias("_file"), F.col(content).alias("_text"), records.alias("_records"))
+    whole = F.length(F.array_join("_records", "\n")) == F.length("_text")
+    heads = split.where(_fail_unless(whole, "unbalanced quotes in ", F.col("_file"))).select(
+        "_file", "_records", split_record(F.element_at("_records", 1)).alias("_names")
+    )
+    complete = F.forall(F.array(*map(F.lit, REPORT_HEADERS)), lambda h: F.array_contains(F.col("_names"), h))
+    ends_with_break = F.element_at("_records", -1) == ""
+    data = F.slice("_records", F.lit(2), F.greatest(F.lit(0), F.size("_records") - 1 - ends_with_break.cast("int")))
+    rows = (
+        heads.where(_fail_unless(complete, "missing report columns in ", F.col("_file")))
+        .select("_file", "_names", F.explode(data).alias("_record"))
+        .select("_file", "_names", split_record("_record").alias("_cells"))
+        .where(_fail_unless(F.size("_cells") == F.size("_names"), "record of another length in ", F.col("_file")))
+    )
+    text = rows.select(
+        *[F.get("_cells", F.array_position("_names", h).cast("int") - 1).alias(c) for h, c in REPORT_HEADERS.items()]
+    )
     checked = text.where(
         _fail_unless(F.col("type").isin(list(MEASURE_CODES)), "unknown report type: ", F.col("type"))
         & _fail_unless(parse_date_text("date").isNotNull(), "bad report date: ", F.col("date"))
@@ -46,3 +62,9 @@ def read_report_csv(spark: SparkSession, path: str, multi_line: bool = False) ->
         optional_int(F.col("number")).alias("number"),
         optional_int(F.col("number_cumulative")).alias("number_cumulative"),
     )
+
+
+def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Typed report rows of all files under ``path``."""
+    files = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("content"))
+    return reports_from_contents(files)

@@ -29,6 +29,11 @@ def read_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "feed_lines")
 
 
+def read_report_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole report CSV files, one row per file: file_name, content."""
+    return read_table(spark, tables_dir, "report_files")
+
+
 def read_stat_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exported rolling statistics as read back with their header (12 columns)."""
     return read_table(spark, tables_dir, "stat_exports")
