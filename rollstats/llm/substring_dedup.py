@@ -163,10 +163,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         "segments",
     )
     edges = segments.where("edge and not repeated").groupBy("doc_id").agg(_packed("first", "last", "gram").alias("edges"))
-    windows = stored(texts.join(edges, "doc_id").mapInPandas(_window_rows, _ROWS), "edge-windows")
-    later = windows.where("not repeated").withColumn("repeated", F.rank().over(equal) > 1)
+    windows = (
+        texts.join(edges, "doc_id")
+        .mapInPandas(_window_rows, _ROWS)
+        .withColumn("repeated", F.col("repeated") | (F.rank().over(equal) > 1))
+    )
     spans = ["doc_id", "first", "last"]
-    return segments.where("repeated").select(spans).unionAll(windows.unionAll(later).where("repeated").select(spans))
+    return segments.where("repeated").select(spans).unionAll(windows.where("repeated").select(spans))
 
 
 def _without_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
