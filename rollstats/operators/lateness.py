@@ -17,6 +17,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollstats.functions.measures import key_text, spread_measures, square_exact
+from rollstats.operators.rolling import statistics_from_sums
+from rollstats.schema import MEASURES
+
 
 def arrival_watermarks(reports: DataFrame, published: str = "published_at") -> DataFrame:
     """One row per publication: ``published_at`` and ``_seen_max``, the
@@ -27,11 +31,14 @@ def arrival_watermarks(reports: DataFrame, published: str = "published_at") -> D
 
 
 def with_first_open_window(reports: DataFrame, delay_days: int = 0, size: int = 7,
-                           published: str = "published_at") -> DataFrame:
+                           published: str = "published_at", marks: DataFrame | None = None) -> DataFrame:
     """Add ``_first_open``: the earliest window end still open for the row
     when its publication arrives (its own date when nothing is closed), and
-    ``missed_windows``: how many of its ``size`` windows were already closed."""
-    marks = arrival_watermarks(reports, published)
+    ``missed_windows``: how many of its ``size`` windows were already closed.
+
+    ``marks`` are the ``arrival_watermarks`` to judge by, if the rows are only
+    a part of what arrived."""
+    marks = arrival_watermarks(reports, published) if marks is None else marks
     joined = reports.join(F.broadcast(marks), published, "left")
     closed_before = F.date_sub(F.col("_seen_max"), int(delay_days))
     first_open = F.when(F.col("_seen_max").isNull(), F.col("date")).otherwise(F.greatest(F.col("date"), closed_before))
@@ -51,28 +58,22 @@ def late_report_rows(reports: DataFrame, delay_days: int = 0, size: int = 7) ->
     )
 
 
-def accepted_window_rows(reports: DataFrame, delay_days: int = 0, size: int = 7) -> DataFrame:
-    """Each row once per window that accepts it, with that ``window_end``."""
-    marked = with_first_open_window(reports, delay_days, size)
-    k = F.explode(F.sequence(F.lit(0), F.lit(size - 1)))
-    expanded = marked.select("*", k.alias("_k")).withColumn("window_end", F.date_add("date", F.col("_k")))
-    return expanded.where(F.col("window_end") >= F.col("_first_open")).drop("_k", "_first_open", "missed_windows")
-
-
-def rolling_statistics_as_streamed(reports: DataFrame, delay_days: int = 0, size: int = 7,
-                                   key: str = "municipality", carry: str = "province") -> DataFrame:
-    """The final result of the watermarked rolling statistics stream,
-    computed in batch: daily totals and statistics per window over the rows
-    each window accepted."""
-    from rollstats.functions.measures import key_text, spread_measures, square_exact
-    from rollstats.operators.rolling import statistics_from_sums
-    from rollstats.schema import MEASURES
-
-    rows = accepted_window_rows(reports, delay_days, size)
+def _summed_by_publication(reports: DataFrame, key: str, carry: str) -> DataFrame:
+    """Wide sums per publication, key, date and carried value (a hash aggregate)."""
     spread = spread_measures("type", "number")
-    wide = rows.select(key_text(key).alias(key), "window_end", "date", key_text(carry).alias(carry),
-                       *[spread[m].alias(m) for m in MEASURES])
-    daily = wide.groupBy(key, "window_end", "date").agg(F.min(carry).alias(carry),
+    wide = reports.select("published_at", "date", key_text(key).alias(key), key_text(carry).alias(carry),
+                          *[spread[m].alias(m) for m in MEASURES])
+    return wide.groupBy("published_at", "date", key, carry).agg(*[F.sum(m).alias(m) for m in MEASURES])
+
+
+def rolling_statistics_as_streamed(reports: DataFrame, delay_days: int = 0, size: int = 7, key: str = "municipality",
+                                   carry: str = "province", marks: DataFrame | None = None) -> DataFrame:
+    """Rolling statistics in which each window holds only the rows that it
+    was still open for: daily totals and statistics per window."""
+    marked = with_first_open_window(_summed_by_publication(reports, key, carry), delay_days, size, marks=marks)
+    ends = F.explode(F.sequence(F.col("date"), F.date_add("date", size - 1)))
+    rows = marked.select("*", ends.alias("window_end")).where("window_end >= _first_open")
+    daily = rows.groupBy(key, "window_end", "date").agg(F.min(carry).alias(carry),
                                                         *[F.sum(m).alias(m) for m in MEASURES])
     latest = F.max_by(F.struct(*[F.col(c) for c in (carry, *MEASURES)]), F.col("date"))
     aggs = [F.max("date").alias("date"), F.count(F.lit(1)).alias("n"), latest.alias("_latest")]
@@ -88,11 +89,9 @@ def rolling_statistics_as_streamed(reports: DataFrame, delay_days: int = 0, size
     return statistics_from_sums(sums, (key,), (carry,))
 
 
-def daily_totals_as_streamed(reports: DataFrame, delay_days: int = 0,
-                             key: str = "municipality", carry: str = "province") -> DataFrame:
-    """The final result of the watermarked daily totals stream, in batch: rows
-    whose day was closed on arrival are left out."""
-    from rollstats.operators.daily import daily_totals
-
-    marked = with_first_open_window(reports, delay_days, size=1)
-    return daily_totals(marked.where(F.col("missed_windows") == 0), key=key, carry=carry)
+def daily_totals_as_streamed(reports: DataFrame, delay_days: int = 0, key: str = "municipality",
+                             carry: str = "province", marks: DataFrame | None = None) -> DataFrame:
+    """Daily totals without the rows whose day was closed when they arrived."""
+    marked = with_first_open_window(_summed_by_publication(reports, key, carry), delay_days, size=1, marks=marks)
+    accepted = marked.where(F.col("missed_windows") == 0)
+    return accepted.groupBy(key, "date").agg(F.min(carry).alias(carry), *[F.sum(m).alias(m) for m in MEASURES])

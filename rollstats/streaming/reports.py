@@ -1,110 +1,123 @@
 """Rolling statistics and daily totals over report files as they arrive.
 
-Report rows arrive as files in a folder (one file per publication). A row's
-event time is its date's midnight at +02:00. The watermark trails the
-greatest event time seen in earlier micro-batches by a delay; a window whose
-end the watermark has passed is closed: it is emitted once (append mode),
-its state is dropped, and rows arriving later are not added to it. Because
-windows are assigned before the daily sum, lateness is judged per window: a
-late row still counts in those of its windows that are open.
-
-Plan: ``window(event_time, size, 1 day)`` assigns each row to its windows,
-a first stateful aggregation sums it per (window, key, date) and a second
-one turns those daily rows into the window's statistics. Both keep their
-state in the state store under the checkpoint folder, so a restarted query
-resumes from the last committed batch without losing or repeating output.
+A window is closed once an earlier publication held a report dated more than
+the allowed delay after the window's end. It is then written once and never
+changed; rows published later are left out of it, but still count in those of
+their windows that are open. Lateness is judged by ``published_at``, so it makes
+no difference how many publications a micro-batch holds, or whether one
+publication is spread over several. Publications are expected in order: a row
+that turns up after its windows were written is left out of them.
+
+Each micro-batch writes three tables below the output folder, partitioned by
+its batch id: the rows that arrived, the greatest date of each publication, and
+the windows that it closed. A batch that runs again after a failure replaces its
+own partitions, so nothing is lost or repeated. Only the months of the rows that
+the newly closed windows hold are read again.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rollstats.functions.measures import key_text, spread_measures, square_exact
-from rollstats.functions.timefmt import date_to_instant, window_end_date
-from rollstats.operators.rolling import statistics_from_sums
-from rollstats.schema import MEASURES, REPORT_SCHEMA
+from rollstats.operators import lateness
+from rollstats.schema import REPORT_SCHEMA
+from rollstats.streaming.ingest import replace_batch
+
+_ARRIVED = "batch_id long, month date"
+_PUBLICATIONS = "published_at timestamp, date date, batch_id long"
+
+
+@dataclass(frozen=True)
+class WindowJob:
+    """What a report stream computes: ``result(rows, delay_days=, marks=)`` has
+    one row per key and window, whose last day is in column ``end``."""
+
+    result: Callable[..., DataFrame]
+    end: str
+    size: int
+    delay_days: int
+
+
+def rolling_statistics_job(delay_days: int = 60, size: int = 7) -> WindowJob:
+    def result(rows: DataFrame, **lateness_of: object) -> DataFrame:
+        return lateness.rolling_statistics_as_streamed(rows, size=size, **lateness_of)
+
+    return WindowJob(result, "window_end", size, delay_days)
+
+
+def daily_totals_job(delay_days: int = 0) -> WindowJob:
+    return WindowJob(lateness.daily_totals_as_streamed, "date", 1, delay_days)
 
 
-def read_report_files(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
+def read_report_files(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of typed report rows from Parquet files arriving in ``source_dir``."""
-    return (
-        spark.readStream.schema(REPORT_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
-
-
-def _event_rows(reports: DataFrame, key: str, carry: str, delay: str) -> DataFrame:
-    spread = spread_measures("type", "number")
-    return reports.select(
-        date_to_instant("date").alias("event_time"),
-        F.col("date"),
-        key_text(key).alias(key),
-        key_text(carry).alias(carry),
-        *[spread[m].alias(m) for m in MEASURES],
-    ).withWatermark("event_time", delay)
-
-
-def rolling_statistics_stream(
-    reports: DataFrame,
-    watermark_delay: str = "60 days",
-    size_days: int = 7,
-    key: str = "municipality",
-    carry: str = "province",
-) -> DataFrame:
-    """Append-mode rolling statistics of a report stream, one row per
-    (key, window) emitted when the watermark passes the window's end.
-
-    Columns as the batch rolling statistics: window_end, date, key, carry,
-    n_days and the nine statistics.
-    """
-    rows = _event_rows(reports, key, carry, watermark_delay)
-    window = F.window("event_time", f"{size_days} days", "1 day")
-    daily = rows.groupBy(window.alias("window"), F.col(key), F.col("date")).agg(
-        F.min(carry).alias(carry), *[F.sum(m).alias(m) for m in MEASURES]
-    )
-    aggs = [
-        F.max("date").alias("date"),
-        F.count(F.lit(1)).alias("n"),
-        F.max_by(F.struct(*[F.col(c) for c in (carry, *MEASURES)]), F.col("date")).alias("_latest"),
-    ]
-    for m in MEASURES:
-        aggs += [F.sum(m).alias(f"s_{m}"), F.sum(square_exact(m)).alias(f"_qx_{m}")]
-    per_window = daily.groupBy("window", key).agg(*aggs)
-    sums = per_window.select(
-        window_end_date("window").alias("window_end"), "date", key,
-        F.col(f"_latest.{carry}").alias(carry), *[F.col(f"_latest.{m}").alias(m) for m in MEASURES],
-        "n", *[F.col(f"s_{m}") for m in MEASURES], *[F.col(f"_qx_{m}") for m in MEASURES],
-        *[F.lit(None).cast("long").alias(f"q_{m}") for m in MEASURES],
-    )
-    return statistics_from_sums(sums, (key,), (carry,))
-
-
-def daily_totals_stream(
-    reports: DataFrame,
-    watermark_delay: str = "0 seconds",
-    key: str = "municipality",
-    carry: str = "province",
-) -> DataFrame:
-    """Append-mode daily totals: one row per (key, date), emitted once the
-    watermark passes the end of that day; rows of closed days are dropped."""
-    rows = _event_rows(reports, key, carry, watermark_delay)
-    day = F.window("event_time", "1 day")
-    daily = rows.groupBy(day.alias("day"), F.col(key), F.col("date")).agg(
-        F.min(carry).alias(carry), *[F.sum(m).alias(m) for m in MEASURES]
-    )
-    return daily.select(key, "date", carry, *MEASURES)
-
-
-def start_to_folder(stream: DataFrame, sink_dir: str, checkpoint_dir: str, query_name: str | None = None,
-                    trigger: dict | None = None) -> StreamingQuery:
-    """Append the stream's rows to Parquet files in ``sink_dir``; progress and
-    state live in ``checkpoint_dir`` (the file sink commits exactly once per batch)."""
-    writer = stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_dir)
-    if query_name:
-        writer = writer.queryName(query_name)
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start(sink_dir)
+    reader = spark.readStream.schema(REPORT_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir)
+
+
+def _marks(spark: SparkSession, table_dir: str, last_batch: int) -> DataFrame:
+    seen = spark.read.schema(_PUBLICATIONS).parquet(f"{table_dir}/publications")
+    return lateness.arrival_watermarks(seen.where(F.col("batch_id") <= last_batch))
+
+
+def _first_open(marks: DataFrame, job: WindowJob) -> dt.date | None:
+    """The earliest window end that is open for whatever is published next."""
+    seen = marks.agg(F.max("_seen_max")).first()[0]
+    return seen and seen - dt.timedelta(days=job.delay_days)
+
+
+def _windows(spark: SparkSession, table_dir: str, job: WindowJob, marks: DataFrame, last_batch: int,
+             start: dt.date | None, stop: dt.date | None) -> DataFrame:
+    """The windows that end from ``start`` until the day before ``stop``."""
+    schema = f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in REPORT_SCHEMA)}, {_ARRIVED}"
+    rows = spark.read.schema(schema).parquet(f"{table_dir}/arrived").where(F.col("batch_id") <= last_batch)
+    ends = F.lit(True)
+    if start:
+        first_day = start - dt.timedelta(days=job.size - 1)
+        rows = rows.where((F.col("month") >= first_day.replace(day=1)) & (F.col("date") >= first_day))
+        ends = F.col(job.end) >= start
+    if stop:
+        rows = rows.where((F.col("month") < stop) & (F.col("date") < stop))
+        ends = ends & (F.col(job.end) < stop)
+    return job.result(rows, delay_days=job.delay_days, marks=marks).where(ends)
+
+
+def start_report_stream(reports: DataFrame, job: WindowJob, table_dir: str, checkpoint_dir: str,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Start the job over a stream of report rows; ``read_closed`` has its output."""
+    spark = reports.sparkSession
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        replace_batch(batch.withColumn("month", F.trunc("date", "month")), f"{table_dir}/arrived", batch_id, "month")
+        arrived = spark.read.schema(_PUBLICATIONS).parquet(f"{table_dir}/arrived").where(F.col("batch_id") == batch_id)
+        replace_batch(arrived.groupBy("published_at").agg(F.max("date").alias("date")), f"{table_dir}/publications", batch_id)
+        marks = _marks(spark, table_dir, batch_id)
+        start, stop = _first_open(_marks(spark, table_dir, batch_id - 1), job), _first_open(marks, job)
+        closed = _windows(spark, table_dir, job, marks, batch_id, start, stop)
+        replace_batch(closed if stop else closed.limit(0), f"{table_dir}/closed", batch_id)
+
+    writer = reports.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
+    return (writer.trigger(**trigger) if trigger else writer).start()
+
+
+def read_closed(spark: SparkSession, table_dir: str, job: WindowJob) -> DataFrame:
+    """All windows written so far."""
+    schema = job.result(spark.createDataFrame([], REPORT_SCHEMA), delay_days=job.delay_days).schema
+    return spark.read.schema(schema).parquet(f"{table_dir}/closed").drop("batch_id")
+
+
+def read_open(spark: SparkSession, table_dir: str, job: WindowJob) -> DataFrame:
+    """The windows not yet closed, as they stand; with ``read_closed``, the
+    result if nothing else arrives. Read it while no batch is running."""
+    last = spark.read.schema(_PUBLICATIONS).parquet(f"{table_dir}/publications").agg(F.max("batch_id")).first()[0]
+    last = -1 if last is None else last
+    marks = _marks(spark, table_dir, last)
+    return _windows(spark, table_dir, job, marks, last, _first_open(marks, job), None)

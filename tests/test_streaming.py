@@ -8,6 +8,8 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from rollstats.operators import lateness
 from rollstats.schema import REPORT_SCHEMA
 from rollstats.streaming import reports as streams
@@ -24,29 +26,22 @@ BATCHES = [
 ]
 
 
-def _run(spark, root, batches, restart_after=None):
-    src, sink, ckpt = (os.path.join(root, p) for p in ("src", "sink", "ckpt"))
-    os.makedirs(src, exist_ok=True)
-
-    def start():
-        stream = streams.rolling_statistics_stream(streams.read_report_files(spark, src), watermark_delay="0 seconds")
-        return streams.start_to_folder(stream, sink, ckpt)
-
-    query = start()
-    for i, batch in enumerate(batches):
-        if restart_after is not None and i == restart_after:
-            query.stop()
-            query = start()
+def _run(spark, batches, job, files_per_batch=None):
+    """Each batch starts the stream again from its checkpoint."""
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    src, tables, ckpt = (os.path.join(root, p) for p in ("src", "tables", "ckpt"))
+    for batch in batches:
         spark.createDataFrame(batch, REPORT_SCHEMA).coalesce(1).write.mode("append").parquet(src)
-        query.processAllAvailable()
-    query.stop()
-    return spark.read.parquet(sink)
+        arriving = streams.read_report_files(spark, src, files_per_batch)
+        streams.start_report_stream(arriving, job, tables, ckpt, {"availableNow": True}).awaitTermination()
+    return streams.read_closed(spark, tables, job), streams.read_open(spark, tables, job)
 
 
 def test_late_row_counts_only_in_open_windows(spark):
-    out = _run(spark, tempfile.mkdtemp(prefix="stream-test-"), BATCHES)
+    closed, still_open = _run(spark, BATCHES, streams.rolling_statistics_job(delay_days=0))
+    assert {str(r.window_end) for r in closed.collect()} == {"2020-07-01", "2020-07-02", "2020-07-03"}
     got = {(str(r.window_end), r.municipality): (r.n_days, r.cases_avg, r.cases_stddev)
-           for r in out.where("municipality = 'A'").collect()}
+           for r in closed.union(still_open).where("municipality = 'A'").collect()}
     assert got[("2020-07-02", "A")] == (1, 10, 0)
     assert got[("2020-07-03", "A")] == (1, 10, 0)
     assert got[("2020-07-04", "A")] == (3, 50, 37)
@@ -55,14 +50,14 @@ def test_late_row_counts_only_in_open_windows(spark):
     assert len(got) == 10
 
 
-def test_restart_and_batch_replay_agree(spark):
-    root = tempfile.mkdtemp(prefix="stream-test-")
-    out = _run(spark, root, BATCHES, restart_after=1).where("municipality = 'A'")
-    reports = spark.createDataFrame([r for b in BATCHES for r in b], REPORT_SCHEMA)
-    replay = lateness.rolling_statistics_as_streamed(reports, delay_days=0).where("municipality = 'A'")
-    a = sorted(map(tuple, out.select(*replay.columns).collect()))
-    b = sorted(map(tuple, replay.collect()))
-    assert a == b and len(a) == 10
+@pytest.mark.parametrize("job", [streams.rolling_statistics_job(delay_days=0), streams.daily_totals_job()])
+def test_grouping_of_publications_changes_nothing(spark, job):
+    together = [[row for batch in BATCHES for row in batch]]
+    split = [[row] for row in together[0]]
+    expected = sorted(map(tuple, job.result(spark.createDataFrame(together[0], REPORT_SCHEMA), delay_days=0).collect()))
+    for batches in (BATCHES, together, split):
+        closed, still_open = _run(spark, batches, job)
+        assert sorted(map(tuple, closed.union(still_open).collect())) == expected
 
 
 def test_late_rows_report(spark):
