@@ -11,14 +11,11 @@ present and is the denominator of mean and standard deviation. ``date`` is the
 latest date present in the window and the current counts and carried
 attributes are that date's.
 
-Keyed plan (the normal case): the daily rows are clustered by key and sorted
-by date once; N range frames ``RANGE BETWEEN N-1-k PRECEDING AND CURRENT
-ROW`` (k = 0 .. N-1) give, for every daily row d, the sums of the window
-ending at d + k. That window has d as its latest date exactly when the next
-present date is later than d + k, so each daily row emits the windows it is
-the latest of and every window is emitted once, from its own latest row,
-without an arg-max. One shuffle of the daily rows (no N-fold expansion
-before a shuffle) and no sort-based aggregate.
+With a key, each daily row changes its key's window content twice: it enters on
+its date and leaves ``size`` days later. Running sums over these changes, in
+order of day, hold the content of every window, and a change yields the windows
+that end before the next one. This takes one shuffle of the daily rows, and the
+cost per row doesn't depend on the window size.
 
 Without a key (one national series) the rows are instead expanded into
 their windows and grouped by ``window_end``, which spreads the work over
@@ -27,13 +24,14 @@ partitions instead of ordering one series in one task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollstats.functions.measures import (
     float_mean,
     float_stddev_pop,
-    long_variance_numerator,
     square_exact,
     truncated_mean,
     truncated_stddev,
@@ -45,53 +43,38 @@ def _aligned(day_of_end: Column, slide: int, align: int) -> Column:
     return F.pmod(day_of_end - F.lit(align), F.lit(slide)) == 0
 
 
-def _with_lags(daily: DataFrame, keys: tuple[str, ...], carry: tuple[str, ...], size: int) -> DataFrame:
-    """Each daily row with the dates and counts of its key's ``size - 1``
-    preceding rows and the gap to its next date (offset functions, O(1) per row)."""
-    w = Window.partitionBy(*keys).orderBy("date")
-    cols = [F.datediff(F.lead("date").over(w), F.col("date")).alias("_gap")]
-    for j in range(1, size):
-        cols.append(F.lag("date", j).over(w).alias(f"_d{j}"))
-        cols += [F.lag(m, j).over(w).alias(f"_{m}{j}") for m in MEASURES]
-    return daily.select(*keys, "date", *carry, *MEASURES, *cols)
-
-
-def _sums_over_lags(window_end: Column, size: int) -> list[Column]:
-    """n, s_<m> and q_<m> of the window ending at ``window_end`` from the lag
-    columns: a preceding row counts when its date is inside the window.
+def _changes(daily: DataFrame, keys: tuple[str, ...], carry: tuple[str, ...], size: int) -> DataFrame:
+    """What each key's window holds from each change on: the columns of
+    ``window_sums`` but ``window_end``, and ``_day``, ``_step`` (1 if the row
+    enters, -1 if it leaves) and ``_gap``, the days until the next change.
 
-    q_<m> is a 64-bit sum of squares, NULL on overflow; the exact
-    decimal(38,0) sum ``_qx_<m>`` is only evaluated where the 64-bit
-    variance numerator overflows.
+    Squares that could overflow a 64-bit window sum are summed as decimals.
     """
-    start = F.date_sub(window_end, size - 1)
-    inside = [F.coalesce(F.col(f"_d{j}") >= start, F.lit(False)) for j in range(1, size)]
-    n = F.lit(1)
-    for ind in inside:
-        n = n + F.when(ind, F.lit(1)).otherwise(F.lit(0))
-    cols = [n.cast("long").alias("n")]
+    limit = math.isqrt((2**63 - 1) // size)
+    row = F.struct("date", *carry, *MEASURES)
+    step = F.col("_step")
+    events = daily.select(*keys, "date", *MEASURES, row.alias("_row"), F.explode(F.array(F.lit(1), F.lit(-1))).alias("_step"))
+    columns = [*keys, "_step", F.when(step > 0, F.col("date")).otherwise(F.date_add("date", size)).alias("_day"),
+               F.when(step > 0, F.col("_row")).alias("_row")]
     for m in MEASURES:
-        x0 = F.col(m)
-        s = x0
-        q = F.try_multiply(x0, x0)
-        for j, ind in enumerate(inside, start=1):
-            xj = F.col(f"_{m}{j}")
-            s = s + F.when(ind, xj).otherwise(F.lit(0))
-            q = F.try_add(q, F.when(ind, F.try_multiply(xj, xj)).otherwise(F.lit(0)))
-        cols += [s.alias(f"s_{m}"), q.alias(f"q_{m}")]
-    return cols
-
-
-def _exact_square_sums(window_end: Column, size: int) -> list[Column]:
-    start = F.date_sub(window_end, size - 1)
-    out = []
+        x = F.col(m).cast("long")
+        small = x.between(-limit, limit)
+        columns += [(x * step).alias(m), F.when(small, x * x * step).otherwise(0).alias(f"q_{m}"),
+                    F.when(~small, square_exact(x) * step).cast("decimal(38,0)").alias(f"_qx_{m}")]
+    ordered = Window.partitionBy(*keys).orderBy("_day", "_step")
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = [F.sum("_step").over(so_far).alias("n"), F.last("_row", ignorenulls=True).over(so_far).alias("_latest")]
     for m in MEASURES:
-        q = square_exact(m)
-        for j in range(1, size):
-            inside = F.coalesce(F.col(f"_d{j}") >= start, F.lit(False))
-            q = q + F.when(inside, square_exact(f"_{m}{j}")).otherwise(F.lit(0).cast("decimal(38,0)"))
-        out.append(q.cast("decimal(38,0)").alias(f"_qx_{m}"))
-    return out
+        running += [F.sum(m).over(so_far).alias(f"s_{m}"), F.sum(f"q_{m}").over(so_far).alias(f"q_{m}"),
+                    F.sum(f"_qx_{m}").over(so_far).alias(f"_qx_{m}")]
+    gap = F.datediff(F.lead("_day").over(ordered), F.col("_day")).alias("_gap")
+    held = events.select(*columns).select(*keys, "_day", "_step", gap, *running)
+    sums = []
+    for m in MEASURES:
+        q, large = F.col(f"q_{m}"), F.coalesce(F.col(f"_qx_{m}"), F.lit(0).cast("decimal(38,0)"))
+        exact = (q.cast("decimal(38,0)") + large).cast("decimal(38,0)")
+        sums += [F.col(f"s_{m}"), F.when(large == 0, q).alias(f"q_{m}"), exact.alias(f"_qx_{m}")]
+    return held.where("n > 0").select(*keys, "_day", "_step", "_gap", "_latest.*", "n", *sums)
 
 
 def window_sums(
@@ -104,8 +87,7 @@ def window_sums(
 ) -> DataFrame:
     """Per window: keys, window_end, date, carried columns, current counts,
     ``n``, and per measure ``s_<m>`` (sum), ``q_<m>`` (64-bit sum of squares,
-    NULL on overflow) and ``_qx_<m>`` (exact sum of squares, decimal(38,0),
-    set only where the 64-bit variance numerator overflows).
+    NULL on overflow) and ``_qx_<m>`` (exact sum of squares, decimal(38,0)).
 
     ``daily`` must be unique per ``(keys, date)``.
     """
@@ -113,25 +95,12 @@ def window_sums(
         raise ValueError("window size and slide must be positive")
     if not keys:
         return _window_sums_by_expand(daily, carry, size, slide, align)
-    lagged = _with_lags(daily, keys, carry, size)
-    k = F.explode(F.sequence(F.lit(0), F.lit(size - 1)))
-    windows = lagged.select("*", k.alias("_k")).where(F.col("_gap").isNull() | (F.col("_k") < F.col("_gap")))
-    windows = windows.withColumn("window_end", F.date_add("date", F.col("_k")))
+    changes = _changes(daily, keys, carry, size).where("_gap > 0")
+    ends = F.explode(F.sequence(F.col("_day"), F.date_add("_day", F.col("_gap") - 1)))
+    windows = changes.withColumn("window_end", ends).drop("_day", "_step", "_gap")
     if slide > 1:
         windows = windows.where(_aligned(F.unix_date("window_end"), slide, align))
-    return _finish_sums(windows, keys, carry, size)
-
-
-def _finish_sums(windows: DataFrame, keys: tuple[str, ...], carry: tuple[str, ...], size: int) -> DataFrame:
-    end = F.col("window_end")
-    exact = _exact_square_sums(end, size)
-    sums = windows.select("*", *_sums_over_lags(end, size))
-    return sums.select(
-        *keys, "window_end", "date", *carry, *MEASURES, "n",
-        *[c for m in MEASURES for c in (F.col(f"s_{m}"), F.col(f"q_{m}"))],
-        *[F.when(long_variance_numerator(F.col("n"), F.col(f"s_{m}"), F.col(f"q_{m}")).isNull(), x).alias(f"_qx_{m}")
-          for m, x in zip(MEASURES, exact)],
-    )
+    return windows
 
 
 def _window_sums_by_expand(daily: DataFrame, carry: tuple[str, ...], size: int, slide: int, align: int) -> DataFrame:
@@ -203,9 +172,9 @@ def trailing_statistics(
     are the window rows whose ``window_end`` equals their ``date``. With
     ``latest_only`` only each key's last present date is kept.
     """
-    lagged = _with_lags(daily, (key,), carry, size)
+    sums = _changes(daily, (key,), carry, size).where("_step > 0").withColumn("window_end", F.col("_day"))
     if latest_only:
-        lagged = lagged.where(F.col("_gap").isNull())
-    sums = _finish_sums(lagged.withColumn("window_end", F.col("date")), (key,), carry, size)
+        last = F.max("date").over(Window.partitionBy(key))
+        sums = sums.withColumn("_last", last).where("date = _last")
     stats = statistics_from_sums(sums, (key,), carry)
     return stats.drop("window_end").select(key, "date", *[c for c in stats.columns if c not in ("window_end", "date", key)])

@@ -15,10 +15,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution for runtime coalescing,
-# broadcast conversion and skew splitting; no web UI. The window statistics
-# generate large expressions; with the huge-method limit at the HotSpot JIT's
-# own limit (8000 bytes) Spark compiles such a stage operator by operator
-# instead of into one method the JIT would refuse to compile (4x faster).
+# broadcast conversion and skew splitting; no web UI. The exact statistics
+# generate long code; with the huge-method limit at the HotSpot JIT's own limit
+# (8000 bytes) Spark compiles such a stage operator by operator instead of into
+# one method that the JIT would refuse to compile (2x faster).
 DEFAULT_CONF = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.adaptive.enabled": "true",
