@@ -12,6 +12,7 @@ a suffix form a segment. Segments are grouped by their suffix's leading bytes:
 
 Repeats within one batch of documents are settled before the shuffle, so a
 passage that a large share of all documents holds sends one row per batch.
+Texts that meet their segments in a shuffle travel compressed.
 """
 
 from __future__ import annotations
@@ -21,8 +22,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+import zstandard
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from rollstats.llm.store import read_documents, stored, whole_text
 
@@ -124,11 +127,20 @@ def _segment_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield _seen_in_batch(parts)
 
 
+def _compressed(data: Column) -> Column:
+    @pandas_udf("binary")
+    def of_texts(texts: pd.Series) -> pd.Series:
+        return texts.map(zstandard.ZstdCompressor(level=1).compress)
+
+    return of_texts(data)
+
+
 def _window_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    plain = zstandard.ZstdDecompressor().decompress
     for batch in batches:
         parts = []
-        for doc_id, text, edges in zip(batch["doc_id"], batch["data"], batch["edges"]):
-            data = np.frombuffer(text, dtype=np.uint8)
+        for doc_id, text, edges in zip(batch["doc_id"], batch["compressed"], batch["edges"]):
+            data = np.frombuffer(plain(text), dtype=np.uint8)
             table = np.frombuffer(edges, dtype=">i8").astype(np.int64).reshape(-1, 3)
             counts = table[:, 1] - table[:, 0] + 1
             at = np.repeat(table[:, 0] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
@@ -163,16 +175,19 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         "segments",
     )
     edges = segments.where("edge and not repeated").groupBy("doc_id").agg(_packed("first", "last", "gram").alias("edges"))
-    windows = stored(texts.join(edges, "doc_id").mapInPandas(_window_rows, _ROWS), "edge-windows")
+    sent = texts.select("doc_id", _compressed(F.col("data")).alias("compressed"))
+    windows = stored(sent.join(edges, "doc_id").mapInPandas(_window_rows, _ROWS), "edge-windows")
     later = windows.where("not repeated").withColumn("repeated", F.rank().over(equal) > 1)
     spans = ["doc_id", "first", "last"]
     return segments.where("repeated").select(spans).unionAll(windows.unionAll(later).where("repeated").select(spans))
 
 
 def _without_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    plain = zstandard.ZstdDecompressor().decompress
     for batch in batches:
         rows = []
-        for doc_id, data, spans in zip(batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None), batch["data"], batch["spans"]):
+        doc_ids = batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None)
+        for doc_id, data, spans in zip(doc_ids, map(plain, batch["compressed"]), batch["spans"]):
             change = np.zeros(len(data) + 1, dtype=np.int64)
             table = np.frombuffer(spans or b"", dtype=">i8").astype(np.int64).reshape(-1, 2)
             np.add.at(change, table[:, 0], 1)
@@ -197,7 +212,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     spans = repeated_spans(docs).groupBy("doc_id").agg(_packed("first", "last").alias("spans"))
     return (
-        docs.select("doc_id", whole_text("text").cast("binary").alias("data"))
+        docs.select("doc_id", _compressed(whole_text("text").cast("binary")).alias("compressed"))
         .join(spans, "doc_id", "left")
         .mapInPandas(
             _without_spans,
