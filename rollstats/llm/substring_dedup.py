@@ -33,7 +33,8 @@ LENGTH = 100
 GRAM = 40
 _PLACE_BITS = 20
 _CHUNK = 1 << 19
-_ROWS = "doc_id long, first int, last int, gram long, content long, repeated boolean"
+# Columns that differ between neighbouring windows stand together, which halves the compressed shuffle.
+_ROWS = "gram long, content long, first int, more int, doc_id long, repeated boolean"
 
 
 def _mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -89,6 +90,8 @@ def _segments(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
 def _seen_in_batch(parts: list[tuple]) -> pd.DataFrame:
     """One table of a batch's rows; repeated marks all but the first of equal ones.
 
+    more counts the windows of a row after its first.
+
     Neighbouring repeated rows of a document become one row, under a hash of
     their place, so that they spread evenly over the shuffle.
     """
@@ -107,11 +110,11 @@ def _seen_in_batch(parts: list[tuple]) -> pd.DataFrame:
     last = last[np.append(kept[1:] - 1, len(rows) - 1)] if len(kept) else last
     place = _mix(doc_id[kept].view(np.uint64), first[kept].view(np.uint64)).view(np.int64)
     return pd.DataFrame({
-        "doc_id": doc_id[kept],
-        "first": first[kept].astype(np.int32),
-        "last": last.astype(np.int32),
         "gram": np.where(repeated[kept], place, gram[kept]),
         "content": content[kept],
+        "first": first[kept].astype(np.int32),
+        "more": (last - first[kept]).astype(np.int32),
+        "doc_id": doc_id[kept],
         "repeated": repeated[kept],
     })
 
@@ -163,23 +166,27 @@ def _packed(*columns: str):
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """doc_id, first, last: every window from first to last also starts earlier."""
     texts = docs.where("doc_id is not null").select("doc_id", whole_text("text").cast("binary").alias("data"))
-    found = texts.mapInPandas(_segment_rows, _ROWS)
     equal = Window.partitionBy("gram", "content").orderBy("doc_id", "first")
     alike = Window.partitionBy("gram")
+    repeated = F.col("repeated") | (F.rank().over(equal) > 1)
+    last = F.col("first") + F.col("more")
     segments = stored(
-        found.repartition("gram")
-        .withColumn("repeated", F.col("repeated") | (F.rank().over(equal) > 1))
+        texts.mapInPandas(_segment_rows, _ROWS)
+        .repartition("gram")
+        .withColumn("repeated", repeated)
         .withColumn("edge", F.min("content").over(alike) != F.max("content").over(alike))
         .where("repeated or edge")
-        .drop("content"),
+        .select("doc_id", "first", last.alias("last"), "gram", "repeated"),
         "segments",
     )
-    edges = segments.where("edge and not repeated").groupBy("doc_id").agg(_packed("first", "last", "gram").alias("edges"))
+    edges = segments.where("not repeated").groupBy("doc_id").agg(_packed("first", "last", "gram").alias("edges"))
     sent = texts.select("doc_id", _compressed(F.col("data")).alias("compressed"))
-    windows = stored(sent.join(edges, "doc_id").mapInPandas(_window_rows, _ROWS), "edge-windows")
-    later = windows.where("not repeated").withColumn("repeated", F.rank().over(equal) > 1)
-    spans = ["doc_id", "first", "last"]
-    return segments.where("repeated").select(spans).unionAll(windows.unionAll(later).where("repeated").select(spans))
+    windows = sent.join(edges, "doc_id").mapInPandas(_window_rows, _ROWS).repartition("gram").withColumn("repeated", repeated)
+    return (
+        segments.where("repeated")
+        .select("doc_id", "first", "last")
+        .unionAll(windows.where("repeated").select("doc_id", "first", last.alias("last")))
+    )
 
 
 def _without_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
