@@ -10,7 +10,7 @@ from rollstats.operators.rolling import (
     trailing_statistics,
     window_sums,
 )
-from rollstats.operators.summary import key_summary, peak_windows, statistics_long_form
+from rollstats.operators.summary import key_summary, peak_windows, revised_statistics, statistics_long_form
 
 __all__ = [
     "daily_totals",
@@ -25,6 +25,7 @@ __all__ = [
     "ordered_levels",
     "peak_windows",
     "province_conflicts",
+    "revised_statistics",
     "rolling_moments_float",
     "rolling_statistics",
     "series_gaps",

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollstats.functions.measures import square_exact, truncated_mean, truncated_stddev
@@ -56,3 +58,17 @@ def statistics_long_form(stats: DataFrame, key: str = "municipality", carry: tup
         for m in MEASURES
     ])
     return stats.select("window_end", "date", key, *carry, "n_days", F.inline(rows))
+
+
+def revised_statistics(old: DataFrame, new: DataFrame, key: str = "municipality") -> DataFrame:
+    """Rows of ``old`` whose current value, mean or deviation differs in ``new``.
+
+    Both are long-form statistics; rows found in only one of them are left out.
+    """
+    values = ("current", "avg", "stddev")
+    index = [key, "window_end", "measure"]
+    before, after = (
+        df.select(*index, *[F.col(v).alias(f"{name}_{v}") for v in values]) for name, df in (("old", old), ("new", new))
+    )
+    changed = reduce(Column.__or__, (~F.col(f"old_{v}").eqNullSafe(F.col(f"new_{v}")) for v in values))
+    return before.join(after, index).where(changed).select(*index, *[f"{name}_{v}" for v in values for name in ("old", "new")])

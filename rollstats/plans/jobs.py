@@ -12,6 +12,7 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollstats import operators as ops
 from rollstats.operators import lateness
@@ -116,6 +117,18 @@ def statistics_long_form(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.statistics_long_form(rolling_statistics(spark, tables_dir), KEY, CARRY)
 
 
+def statistics_revisions(spark: SparkSession, tables_dir: str, cut: str = "2020-12-01 00:00:00+00:00") -> DataFrame:
+    """Statistics reported from the rows published before ``cut`` that later
+    publications changed, with the old and the new values."""
+    reports = read_case_reports(spark, tables_dir)
+    known = reports.where(F.col("published_at") < F.lit(cut).cast("timestamp"))
+    old, new = (
+        ops.statistics_long_form(ops.rolling_statistics(ops.daily_totals(r, key=KEY, carry="province")), KEY, CARRY)
+        for r in (known, reports)
+    )
+    return ops.revised_statistics(old, new, KEY)
+
+
 def trend_from_reports(spark: SparkSession, tables_dir: str,
                        municipalities: Sequence[str] = REPORT_TREND_MUNICIPALITIES,
                        cutoff: str | dt.date = TREND_CUTOFF) -> DataFrame:

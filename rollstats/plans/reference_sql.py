@@ -132,6 +132,16 @@ UNION ALL
 SELECT window_end, date, municipality, province, n_days, 'deaths', deaths, deaths_avg, deaths_stddev FROM r
 """
 
+# Statistics that rows published from December 2020 on revised.
+STATISTICS_REVISIONS_SQL = f"""
+WITH new AS ({STATISTICS_LONG_FORM_SQL}),
+old AS ({STATISTICS_LONG_FORM_SQL.replace("FROM case_reports", "FROM (FROM case_reports WHERE published_at < TIMESTAMPTZ '2020-12-01 00:00:00+00')")})
+SELECT municipality, window_end, measure, old.current AS old_current, new.current AS new_current,
+    old.avg AS old_avg, new.avg AS new_avg, old.stddev AS old_stddev, new.stddev AS new_stddev
+FROM old JOIN new USING (municipality, window_end, measure)
+WHERE (old.current, old.avg, old.stddev) IS DISTINCT FROM (new.current, new.avg, new.stddev)
+"""
+
 PROVINCE_CONFLICTS_SQL = """
 SELECT COALESCE(municipality, '') AS municipality, COUNT(DISTINCT province)::INT AS n_provinces,
     list_sort(list_distinct(list(province) FILTER (WHERE province IS NOT NULL))) AS provinces,
@@ -223,6 +233,7 @@ REFERENCE_SQL = {
     "latest_statistics": LATEST_STATISTICS_SQL,
     "peak_windows": PEAK_WINDOWS_SQL,
     "statistics_long_form": STATISTICS_LONG_FORM_SQL,
+    "statistics_revisions": STATISTICS_REVISIONS_SQL,
     "province_conflicts": PROVINCE_CONFLICTS_SQL,
     "duplicate_reports": DUPLICATE_REPORTS_SQL,
     "series_gaps": SERIES_GAPS_SQL,
