@@ -7,7 +7,7 @@ TF-IDF vectors over the benchmark's words, projected by a randomised SVD of the
 documents' passages. Document passages in which fewer than 40 % of
 the neighbouring word pairs occur in any item are skipped; of the others, those with
 a high cosine to a benchmark passage are candidates. A candidate leaks the item if the longest common subsequence of words covers most of the
-item, and enough of its answer, so that edits, dropped words and other
+item, and enough of its answer if it has one, so that edits, dropped words and other
 punctuation don't hide a copy.
 
 The vocabulary, the projection and the items depend on the benchmark alone and
@@ -37,7 +37,6 @@ MIN_COSINE = 0.85
 MIN_PAIRS = 0.4
 MIN_OVERLAP = 0.7
 MIN_ANSWER = 0.5
-ANSWER_SHARE = 0.2
 BLOCK_ITEMS = 2_000
 FIT_DOCUMENTS = 5_000
 _WORD = re.compile(r"\w+")
@@ -75,10 +74,7 @@ class _Items:
         self.number = {w: n for n, w in enumerate(sorted({w for _, t, a in texts for w in t + a}), start=1)}
         self.words = [[self.number[w] for w in t] for _, t, _ in texts]
         self.distinct = [set(w) for w in self.words]
-        self.answers = [
-            [self.number[w] for w in a] or t[-max(1, round(len(t) * ANSWER_SHARE)) :]
-            for (_, _, a), t in zip(texts, self.words)
-        ]
+        self.answers = [[self.number[w] for w in a] for _, _, a in texts]
         shortest = min(map(len, self.words), default=PASSAGE_WORDS)
         self.stride = max(1, min(STRIDE, shortest // 4))
         self.passage = max(1, min(PASSAGE_WORDS, shortest - self.stride + 1))
@@ -199,7 +195,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     overlap is the share of the item's words found in order in the document. If
     the benchmark has an ``answer`` column, at least half of the answer's words
-    must be there too; otherwise the item's closing fifth counts as its answer.
+    must be there too; for items without an answer the overlap alone decides.
 
     Items and documents without words leak nothing. Repeated documents are each
     reported; repeated items too, under their own ids. Other columns are not read.

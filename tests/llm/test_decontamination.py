@@ -58,6 +58,16 @@ def test_answers_must_be_there(spark):
     assert [r.doc_id for r in benchmark_leaks(docs, benchmark).collect()] == [1]
 
 
+def test_copies_without_their_end_are_found(spark):
+    items = [[f"w{k}x{i}" for i in range(40)] for k in range(5)]
+    docs = [(k, " ".join(w[:32] + ["other"] * 30)) for k, w in enumerate(items)]
+    rows = [(k, " ".join(w), None if k else "") for k, w in enumerate(items)]
+    benchmark = spark.createDataFrame(rows, "item_id long, text string, answer string")
+    for table in (benchmark, benchmark.drop("answer")):
+        got = benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"), table).collect()
+        assert sorted((r.doc_id, r.item_id, r.overlap) for r in got) == [(k, k, 0.8) for k in range(5)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")
