@@ -4,9 +4,9 @@ Benchmark items are cut into overlapping passages at every word offset and
 documents into passages at every fourth word, so each copy of an item holds a
 document passage that lines up with a benchmark passage. Both sides become
 TF-IDF vectors over the benchmark's words, projected by a randomised SVD of the
-documents' passages. Document passages in which fewer than 40 % of
-the neighbouring word pairs occur in any item are skipped; of the others, those with
-a high cosine to a benchmark passage are candidates. A candidate leaks the item if the longest common subsequence of words covers most of the
+documents' passages. Document passages with a high cosine to a benchmark passage
+are candidates; passages around which too few of every item's rare words stand,
+in any order, can't belong to a leak and are skipped before. A candidate leaks the item if the longest common subsequence of words covers most of the
 item, and enough of its answer if it has one, so that edits, dropped words and other
 punctuation don't hide a copy.
 
@@ -34,14 +34,12 @@ PASSAGE_WORDS = 12
 STRIDE = 4
 DIMENSIONS = 64
 MIN_COSINE = 0.85
-MIN_PAIRS = 0.4
 MIN_OVERLAP = 0.7
 MIN_ANSWER = 0.5
 BLOCK_ITEMS = 2_000
 FIT_DOCUMENTS = 5_000
 _WORD = re.compile(r"\w+")
 _COSINE_ROWS = 4_096
-_PAIR_BUCKETS = 1 << 22
 
 
 def words_of(text: str | None) -> list[str]:
@@ -60,10 +58,6 @@ def common_words(item: list[int], found: list[int]) -> int:
     return len(item) - row.bit_count()
 
 
-def _pair_buckets(numbers: np.ndarray) -> np.ndarray:
-    return (numbers[:-1].astype(np.int64) * 1_000_003 + numbers[1:]) % _PAIR_BUCKETS
-
-
 class _Items:
     """One block of benchmark items as word numbers; 0 stands for any other word."""
 
@@ -80,25 +74,62 @@ class _Items:
         self.passage = max(1, min(PASSAGE_WORDS, shortest - self.stride + 1))
         self.starts = [(k, s) for k, w in enumerate(self.words) for s in range(len(w) - self.passage + 1)]
 
-    def pairs(self) -> np.ndarray:
-        """Which buckets hold a pair of neighbouring words of any item."""
-        known = np.zeros(_PAIR_BUCKETS, dtype=bool)
-        for words in self.words:
-            known[_pair_buckets(np.array(words))] = True
-        return known
+    def slack(self, length: int) -> int:
+        """Words before and after an item's place that its copy may reach into."""
+        return length // 4 + self.stride
 
     def numbers(self, text: str) -> np.ndarray:
         get = self.number.get
         return np.fromiter((get(w, 0) for w in words_of(text)), dtype="<u4")
 
 
-def _leaks(items: _Items, pairs: np.ndarray, projection: np.ndarray, index: np.ndarray, numbers: np.ndarray) -> dict[int, float]:
+class _RareWords:
+    """Finds the passages of a document that can belong to a leak.
+
+    A leak holds most of an item's words, so of the item's rarest words all but
+    the share that may be missing stand in the leak's region.
+    """
+
+    def __init__(self, items: _Items, in_documents: np.ndarray):
+        lengths = np.array([len(w) for w in items.words])
+        wanted = np.ceil(MIN_OVERLAP * lengths - 1e-9).astype(np.int64)
+        self.least = np.maximum(1, wanted // 4)
+        self.reach = np.array([n + items.slack(n) for n in lengths])
+        self.region = np.array([n + 2 * items.slack(n) for n in lengths])
+        rare = [
+            (word, k)
+            for k, words in enumerate(items.words)
+            for word in set(sorted(words, key=in_documents.__getitem__)[: lengths[k] - wanted[k] + self.least[k]])
+        ]
+        words, self.items = np.array(sorted(rare)).T
+        self.count = np.bincount(words, minlength=len(in_documents))
+        self.first = np.cumsum(self.count) - self.count
+
+    def near(self, numbers: np.ndarray) -> np.ndarray:
+        """Whether a passage that starts at each word can belong to a leak."""
+        at = np.flatnonzero(self.count[numbers])
+        count = self.count[numbers[at]]
+        nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        item = self.items[np.repeat(self.first[numbers[at]], count) + nth]
+        order = np.argsort(item, kind="stable")
+        item, place = item[order], np.repeat(at, count)[order]
+        last = np.arange(len(item)) + self.least[item] - 1
+        begins = np.flatnonzero(last < len(item))
+        last = last[begins]
+        close = (item[last] == item[begins]) & (place[last] - place[begins] < self.region[item[begins]])
+        begins, last = begins[close], last[close]
+        reach = self.reach[item[begins]]
+        edges = np.zeros(len(numbers) + 1, dtype=np.int64)
+        np.add.at(edges, np.maximum(0, place[last] - reach), 1)
+        np.add.at(edges, np.minimum(len(numbers), place[begins] + reach + 1), -1)
+        return np.cumsum(edges[:-1]) > 0
+
+
+def _leaks(items: _Items, rare: _RareWords, projection: np.ndarray, index: np.ndarray, numbers: np.ndarray) -> dict[int, float]:
     """Items that a document leaks, with the share of the item's words found."""
     size = items.passage
     starts = np.arange(0, max(0, len(numbers) - size) + 1, items.stride)
-    shared = np.concatenate([[0], np.cumsum(pairs[_pair_buckets(numbers)] & (numbers[:-1] > 0) & (numbers[1:] > 0))])
-    in_passage = shared[np.minimum(starts + size, len(numbers)) - 1] - shared[starts]
-    starts = starts[in_passage >= MIN_PAIRS * (size - 1)]
+    starts = starts[rare.near(numbers)[starts]]
     found: dict[int, float] = {}
     seen = set()
     for first in range(0, len(starts), _COSINE_ROWS):
@@ -113,7 +144,7 @@ def _leaks(items: _Items, pairs: np.ndarray, projection: np.ndarray, index: np.n
                 continue
             seen.add((item, begin // items.stride))
             words = items.words[item]
-            slack = len(words) // 4 + items.stride
+            slack = items.slack(len(words))
             region = numbers[max(0, begin - slack) : begin + len(words) + slack].tolist()
             if len(items.distinct[item].difference(region)) > (1 - MIN_OVERLAP) * len(words):
                 continue  # too many of the item's words are missing for any subsequence
@@ -124,9 +155,8 @@ def _leaks(items: _Items, pairs: np.ndarray, projection: np.ndarray, index: np.n
     return found
 
 
-def _projection(numbered: DataFrame, items: _Items, documents: int) -> np.ndarray:
-    """TF-IDF weights times the leading right singular vectors, one row per word."""
-    size, count = len(items.number) + 1, items.passage
+def _in_documents(numbered: DataFrame, size: int) -> np.ndarray:
+    """The number of documents that hold each word."""
 
     def frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = np.zeros(size, dtype=np.int64)
@@ -139,6 +169,12 @@ def _projection(numbered: DataFrame, items: _Items, documents: int) -> np.ndarra
     in_documents = np.zeros(size)
     for word, n in counted.collect():
         in_documents[word] = n
+    return in_documents
+
+
+def _projection(numbered: DataFrame, items: _Items, documents: int, in_documents: np.ndarray) -> np.ndarray:
+    """TF-IDF weights times the leading right singular vectors, one row per word."""
+    size, count = len(items.number) + 1, items.passage
     weight = np.log((2 + documents) / (1 + in_documents))
     weight[0] = 0
     dimensions = min(DIMENSIONS, size)
@@ -172,18 +208,19 @@ def _search(docs: DataFrame, items: _Items, id_types: tuple[str, str]) -> DataFr
             yield pd.DataFrame({"doc_id": batch["doc_id"], "numbers": [items.numbers(t).tobytes() for t in batch["text"]]})
 
     numbered = stored(docs.mapInPandas(number, f"doc_id {id_types[0]}, numbers binary"), "numbered-texts")
-    projection = _projection(numbered, items, numbered.count())
+    in_documents = _in_documents(numbered, len(items.number) + 1)
+    projection = _projection(numbered, items, numbered.count(), in_documents)
+    rare = _RareWords(items, in_documents)
     index = np.stack([projection[items.words[k][s : s + items.passage]].sum(axis=0) for k, s in items.starts])
     index /= np.linalg.norm(index, axis=1, keepdims=True) + 1e-9
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pairs = items.pairs()
         for batch in batches:
             rows = [
                 (doc_id, items.ids[k], share)
                 for doc_id, cell in zip(batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None), batch["numbers"])
                 if len(cell)
-                for k, share in _leaks(items, pairs, projection, index, np.frombuffer(cell, "<u4")).items()
+                for k, share in _leaks(items, rare, projection, index, np.frombuffer(cell, "<u4")).items()
             ]
             yield pd.DataFrame(rows, columns=["doc_id", "item_id", "overlap"])
 

@@ -68,6 +68,14 @@ def test_copies_without_their_end_are_found(spark):
         assert sorted((r.doc_id, r.item_id, r.overlap) for r in got) == [(k, k, 0.8) for k in range(5)]
 
 
+def test_copies_in_another_word_order_are_found(spark):
+    items = [[f"w{k}x{i}" for i in range(40)] for k in range(5)]
+    swapped = [[w[i ^ 1] if i % 4 < 2 else w[i] for i in range(40)] for w in items]
+    docs = spark.createDataFrame([(k, " ".join(["before"] * 7 * k + w)) for k, w in enumerate(swapped)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(items)], "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id, r.overlap) for r in benchmark_leaks(docs, benchmark).collect()) == [(k, k, 0.75) for k in range(5)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")
