@@ -12,8 +12,8 @@ punctuation don't hide a copy.
 
 The vocabulary, the projection and the items depend on the benchmark alone and
 are sent to the tasks; larger benchmarks run in blocks of ``BLOCK_ITEMS``.
-Document frequencies count all documents; the projection is fitted on about
-``FIT_DOCUMENTS`` of them, chosen by hashed id.
+Document frequencies and the projection are taken from all documents, so that
+words which only one of them holds have their place in it.
 """
 
 from __future__ import annotations
@@ -37,9 +37,9 @@ MIN_COSINE = 0.85
 MIN_OVERLAP = 0.7
 MIN_ANSWER = 0.5
 BLOCK_ITEMS = 2_000
-FIT_DOCUMENTS = 5_000
 _WORD = re.compile(r"\w+")
 _COSINE_ROWS = 4_096
+_LEAST_NORM = 1e-18
 
 
 def words_of(text: str | None) -> list[str]:
@@ -136,7 +136,7 @@ def _leaks(items: _Items, rare: _RareWords, projection: np.ndarray, index: np.nd
         some = starts[first : first + _COSINE_ROWS]
         at = np.minimum(some[:, None] + np.arange(size), len(numbers) - 1)
         vectors = projection[numbers[at]].sum(axis=1)
-        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-9
+        vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), _LEAST_NORM)
         for row, column in zip(*np.nonzero(vectors @ index.T >= MIN_COSINE)):
             item, offset = items.starts[column]
             begin = int(some[row]) - offset
@@ -178,25 +178,25 @@ def _projection(numbered: DataFrame, items: _Items, documents: int, in_documents
     weight = np.log((2 + documents) / (1 + in_documents))
     weight[0] = 0
     dimensions = min(DIMENSIONS, size)
-    noise = np.random.default_rng(0).standard_normal((size, dimensions)) * weight[:, None]
+    noise = (np.random.default_rng(0).standard_normal((size, dimensions)) * weight[:, None]).astype(np.float32)
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((size, dimensions))
         for batch in batches:
             for cell in batch["numbers"]:
                 numbers = np.frombuffer(cell, "<u4")
-                if len(numbers):
-                    passages = np.add.reduceat(noise[numbers], np.arange(0, len(numbers), count))
-                    order = np.argsort(numbers, kind="stable")
-                    words, first = np.unique(numbers[order], return_index=True)
-                    total[words] += np.add.reduceat(passages[order // count], first)
+                at = np.flatnonzero(numbers)
+                if len(at):
+                    opens = np.diff(at // count, prepend=-1) > 0
+                    passages = np.add.reduceat(noise[numbers[at]], np.flatnonzero(opens))
+                    order = np.argsort(numbers[at], kind="stable")
+                    words, first = np.unique(numbers[at][order], return_index=True)
+                    total[words] += np.add.reduceat(passages[(np.cumsum(opens) - 1)[order]], first)
         yield pd.DataFrame({"word": np.arange(size), "total": list(total)})
 
-    share = min(1.0, FIT_DOCUMENTS / max(1, documents))
-    sample = numbered.where(F.pmod(F.xxhash64("numbers"), F.lit(1_000_000)) < F.lit(int(share * 1_000_000)))
     sums = [F.sum(F.col("total")[i]).alias(f"d{i}") for i in range(dimensions)]
     sketched = np.zeros((size, dimensions))
-    for row in sample.mapInPandas(sketch, "word int, total array<double>").groupBy("word").agg(*sums).collect():
+    for row in numbered.mapInPandas(sketch, "word int, total array<double>").groupBy("word").agg(*sums).collect():
         sketched[row[0]] = row[1:]
     basis, _ = np.linalg.qr(sketched * weight[:, None])
     return (basis * weight[:, None]).astype(np.float32)
@@ -212,7 +212,7 @@ def _search(docs: DataFrame, items: _Items, id_types: tuple[str, str]) -> DataFr
     projection = _projection(numbered, items, numbered.count(), in_documents)
     rare = _RareWords(items, in_documents)
     index = np.stack([projection[items.words[k][s : s + items.passage]].sum(axis=0) for k, s in items.starts])
-    index /= np.linalg.norm(index, axis=1, keepdims=True) + 1e-9
+    index /= np.maximum(np.linalg.norm(index, axis=1, keepdims=True), _LEAST_NORM)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -76,6 +76,15 @@ def test_copies_in_another_word_order_are_found(spark):
     assert sorted((r.doc_id, r.item_id, r.overlap) for r in benchmark_leaks(docs, benchmark).collect()) == [(k, k, 0.75) for k in range(5)]
 
 
+def test_items_of_words_in_one_document_only(spark):
+    items = [[f"w{k}x{i}" for i in range(20)] for k in range(20)]
+    common = [(100, "the same few words stand in almost every text of this table")]
+    benchmark = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(items)] + common, "item_id long, text string")
+    others = spark.range(100, 20_100).selectExpr("id AS doc_id", "concat('few words of text ', id) AS text")
+    docs = others.unionAll(spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(items)], others.schema))
+    assert sorted((r.doc_id, r.item_id) for r in benchmark_leaks(docs, benchmark).collect()) == [(k, k) for k in range(20)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")
