@@ -19,9 +19,22 @@ from rollstats.llm.toxicity import without_toxic
 from rollstats.sources.tables import read_table
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows whose doc_id is not listed; rows without an id stay."""
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+ROW = "_row"
+
+
+def _with_row_keys(docs: DataFrame) -> DataFrame:
+    """The rows with a key of their own, stored so that it never changes."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed-documents")
+
+
+def _by_id(rows: DataFrame) -> DataFrame:
+    """key and text; keys are unique and sort by doc_id, NULL last."""
+    return rows.select(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", ROW).alias("key"), "text")
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """All rows but those whose key is listed, without the keys."""
+    return rows.join(dropped.distinct(), ROW, "left_anti").drop(ROW)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -30,24 +43,28 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of texts that are equal but for white space.
+    """One row of each group of texts that are equal but for white space.
 
-    Repeated rows of one id, all equal, are kept or dropped together.
+    Repeated rows and rows without a doc_id are copies like any other.
     """
-    groups = stored(exact_duplicates(docs), "copies")
-    return _without(docs, groups.where("doc_id <> keep_id"))
+    rows = _with_row_keys(docs)
+    groups = stored(exact_duplicates(_by_id(rows), "key"), "copies")
+    return _without(rows, groups.where(~F.col("kept")).select(f"doc_id.{ROW}"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    groups = stored(near_duplicates(docs), "near-copies")
-    return _without(docs, groups.where("doc_id <> component_id"))
+    """The row with the smallest doc_id of each near-duplicate group."""
+    rows = _with_row_keys(docs)
+    groups = stored(near_duplicates(_by_id(rows), "key"), "near-copies")
+    return _without(rows, groups.where(F.col(f"doc_id.{ROW}") != F.col(f"component_id.{ROW}")).select(f"doc_id.{ROW}"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    leaks = stored(benchmark_leaks(docs, read_table(spark, tables_dir, "benchmark")), "leaks")
-    return _without(docs, leaks)
+    """Rows that hold no benchmark item."""
+    rows = _with_row_keys(docs)
+    texts = rows.select(F.col(ROW).alias("doc_id"), "text")
+    leaks = stored(benchmark_leaks(texts, read_table(spark, tables_dir, "benchmark")), "leaks")
+    return _without(rows, leaks.select(F.col("doc_id").alias(ROW)))
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
