@@ -46,28 +46,36 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
     return turns
 
 
+def _join_in_tree(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Rows with the same ``key`` in the same tree; NULL is a tree_id like any other."""
+    other = right.withColumnsRenamed({"tree_id": "other_tree", key: "other_key"})
+    same = F.col("tree_id").eqNullSafe(F.col("other_tree")) & (F.col(key) == F.col("other_key"))
+    return left.join(other, same, how).drop("other_tree", "other_key")
+
+
 def reply_paths(messages: DataFrame) -> DataFrame:
     """tree_id, leaf, node_id, distance (to the leaf) for each message on each path.
 
     A message whose parent is NULL or missing is a root. Messages that answer
-    each other in a circle have no root and are on no path.
+    each other in a circle have no root and are on no path. Messages with a NULL
+    tree_id are one tree.
     """
     links = messages.select("tree_id", "node_id", "parent_id")
     known = links.select("tree_id", F.col("node_id").alias("up"))
-    jumps = stored(links.withColumnRenamed("parent_id", "up").join(known, ["tree_id", "up"]), "answers")
-    leaves = links.join(jumps.select("tree_id", F.col("up").alias("node_id")).distinct(), ["tree_id", "node_id"], "left_anti")
+    jumps = stored(_join_in_tree(links.withColumnRenamed("parent_id", "up"), known, "up"), "answers")
+    leaves = _join_in_tree(links, jumps.select("tree_id", F.col("up").alias("node_id")).distinct(), "node_id", "left_anti")
     paths = stored(leaves.select("tree_id", F.col("node_id").alias("leaf"), "node_id", F.lit(0).alias("distance")), "paths")
     step, messages_left = 1, messages.count()
     while step <= messages_left and not jumps.isEmpty():
-        further = paths.join(jumps, ["tree_id", "node_id"]).select(
+        further = _join_in_tree(paths, jumps, "node_id").select(
             "tree_id", "leaf", F.col("up").alias("node_id"), (F.col("distance") + step).alias("distance")
         )
         paths = stored(paths.unionAll(further), "paths")
         next_jump = jumps.select("tree_id", F.col("node_id").alias("up"), F.col("up").alias("top"))
-        jumps = stored(jumps.join(next_jump, ["tree_id", "up"]).select("tree_id", F.col("top").alias("up"), "node_id"), "answers")
+        jumps = stored(_join_in_tree(jumps, next_jump, "up").select("tree_id", F.col("top").alias("up"), "node_id"), "answers")
         step *= 2
-    circling = paths.join(jumps.select("tree_id", "node_id"), ["tree_id", "node_id"]).select("tree_id", "leaf").distinct()
-    return paths.join(circling, ["tree_id", "leaf"], "left_anti")
+    circling = _join_in_tree(paths, jumps.select("tree_id", "node_id"), "node_id").select("tree_id", "leaf").distinct()
+    return _join_in_tree(paths, circling, "leaf", "left_anti")
 
 
 def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -81,7 +89,8 @@ def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     """
     turn = F.concat(F.lit(START), _escaped_role(F.col("role")), F.lit("\n"))
     body = _escaped(F.col("text"))
-    turns = reply_paths(messages).join(
+    turns = _join_in_tree(
+        reply_paths(messages),
         messages.select(
             "tree_id",
             "node_id",
@@ -91,7 +100,7 @@ def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
             F.char_length(body).alias("text_length"),
             F.concat(turn, body, F.lit(END + "\n")).alias("turn"),
         ),
-        ["tree_id", "node_id"],
+        "node_id",
     )
     ranked = (
         turns.groupBy("tree_id", "leaf")
@@ -102,7 +111,7 @@ def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     earlier = Window.partitionBy("tree_id", "leaf").orderBy(F.col("distance").desc()).rowsBetween(Window.unboundedPreceding, -1)
     start = F.coalesce(F.sum(F.char_length("turn")).over(earlier), F.lit(0)) + F.col("text_start")
     return (
-        turns.join(ranked, ["tree_id", "leaf"])
+        _join_in_tree(turns, ranked, "leaf")
         .withColumn("span", F.when(F.col("learned"), F.struct(start.alias("start"), F.col("text_length").cast("long").alias("length"))))
         .groupBy("tree_id", "branch")
         .agg(
@@ -141,14 +150,16 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Format every conversation, read it back, and return what was read.
 
     Per conversation: the number of turns, a digest of all roles and texts, and
-    the length and digest of the text under the loss spans.
+    the length and digest of the text under the loss spans. Rows with a NULL
+    conv_id are one conversation.
     """
     messages = stored(messages_of_conversations(conversations), "messages")
+    id_type = dict(messages.dtypes)["tree_id"]
+    # As text, because pandas turns whole numbers next to a NULL into inexact floats.
     formatted = format_reply_trees(messages).select(
-        F.col("tree_id").alias("conv_id"), "formatted", F.col("loss_spans.start").alias("starts"), F.col("loss_spans.length").alias("lengths")
+        F.col("tree_id").cast("string").alias("conv_id"), "formatted", F.col("loss_spans.start").alias("starts"), F.col("loss_spans.length").alias("lengths")
     )
-    id_type = dict(formatted.dtypes)["conv_id"]
     return formatted.mapInPandas(
         _digest,
-        f"conv_id {id_type}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long",
-    )
+        "conv_id string, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long",
+    ).withColumn("conv_id", F.col("conv_id").cast(id_type))

@@ -53,3 +53,11 @@ def test_odd_conversations(spark):
     got = {r.conv_id: r for r in conversation_digests(spark.createDataFrame(rows, CHAT)).collect()}
     assert (got[1].n_turns, got[1].loss_chars, got[2].n_turns, got[2].loss_chars) == (3, 2, 1, 0)
     assert conversation_digests(spark.createDataFrame([], CHAT)).count() == 0
+
+
+def test_conversation_without_an_id(spark):
+    large = 2**53 + 1
+    rows = [(c, n, ("user", "assistant")[n % 2], f"{n}", "") for c in (None, large) for n in range(5)]
+    got = {r.conv_id: r for r in conversation_digests(spark.createDataFrame(rows, CHAT).coalesce(1)).collect()}
+    assert set(got) == {None, large}
+    assert got[None][1:] == got[large][1:] and got[None].n_turns == 5
