@@ -25,12 +25,20 @@ SKIPPED_TAGS = frozenset(
     "aside button canvas dialog footer form head header iframe input label math menu nav noscript "
     "object option script select style svg template textarea title".split()
 )
-# First or last words of class names, ids and roles that mark such elements.
+# First or last words of class names and roles that mark such elements.
 SKIPPED_NAMES = frozenset(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies "
     "copyright disqus footer form header masthead menu nav navbar navigation newsletter notice pagination popup "
     "promo promoted related search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split()
 )
+# Further words of such elements' ids. Ids are often made from headings ("related-work"), so every word must be known.
+ID_WORDS = frozenset("area bar bottom box buttons container global left links list main page posts primary right secondary site slot top wrapper".split())
+# Ids that mark such elements even in an article, where "search" or "copyright" can be a section's heading.
+SKIPPED_IN_ARTICLES = frozenset(
+    "ad ad-slot ads advert advertisement breadcrumbs comment-form comment-list comments comments-area cookie-banner cookie-notice "
+    "disqus disqus-thread navbar newsletter-signup related-posts share-buttons sidebar social-links social-share".split()
+)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that start a new block of text.
 BLOCK_TAGS = frozenset(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html "
@@ -45,7 +53,7 @@ THRESHOLD = 0.5
 
 def _named_as_skipped(attributes: list[tuple[str, str | None]]) -> bool:
     for key, value in attributes:
-        if key in ("class", "id", "role") and value:
+        if key in ("class", "role") and value:
             for name in value.lower().split():
                 words = name.replace("_", "-").split("-")
                 if words[0] in SKIPPED_NAMES or (words[-1] in SKIPPED_NAMES and words[0] not in ("has", "no", "with")):
@@ -53,6 +61,15 @@ def _named_as_skipped(attributes: list[tuple[str, str | None]]) -> bool:
     return False
 
 
+def _id_as_skipped(tag: str, name: str | None, in_article: bool) -> bool:
+    words = [w for w in (name or "").lower().replace("_", "-").split("-") if not w.isdigit()]
+    if tag in HEADINGS:
+        return False
+    if in_article or tag == "section":
+        return "-".join(words) in SKIPPED_IN_ARTICLES
+    return not SKIPPED_NAMES.isdisjoint(words) and all(w in SKIPPED_NAMES or w in ID_WORDS for w in words)
+
+
 class _Lines(HTMLParser):
     """Collects blocks as [texts, tags, element], and each element's tag and parent."""
 
@@ -61,6 +78,7 @@ class _Lines(HTMLParser):
         self.tags = [""]
         self.parents = [0]
         self.open = [0]
+        self.articles: set[int] = set()
         self.skipping = 0
         self.lines: list[list] = [[[], 1, 0]]
 
@@ -75,6 +93,10 @@ class _Lines(HTMLParser):
         if self.skipping >= depth:
             self.skipping = 0
 
+    def _named_as_skipped(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        in_article = not self.articles.isdisjoint(self.open)
+        return _named_as_skipped(attrs) or any(k == "id" and _id_as_skipped(tag, v, in_article) for k, v in attrs)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         block = tag in BLOCK_TAGS or tag in SKIPPED_TAGS
         if block and self.tags[self.open[-1]] == "p" or tag in ("li", "td", "tr", "dt", "dd") and self.tags[self.open[-1]] == tag:
@@ -85,8 +107,10 @@ class _Lines(HTMLParser):
             self.tags.append(tag)
             self.parents.append(self.open[-1])
             self.open.append(len(self.tags) - 1)
-            if not self.skipping and tag not in ("html", "body", "main") and (tag in SKIPPED_TAGS or _named_as_skipped(attrs)):
+            if not self.skipping and tag not in ("html", "body", "main") and (tag in SKIPPED_TAGS or self._named_as_skipped(tag, attrs)):
                 self.skipping = len(self.open) - 1
+            if tag in CONTAINERS or ("role", "main") in attrs:
+                self.articles.add(self.open[-1])
         if block:
             self._new_line()
         self.lines[-1][1] += 1

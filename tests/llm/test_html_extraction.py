@@ -31,6 +31,21 @@ def test_one_short_article():
     assert main_text(AROUND.format("<article><p>Is.</p></article>")) == "Is."
 
 
+def test_sections_with_ids_made_from_headings():
+    sections = (
+        '<section id="related-work"><h2>Related work</h2><p>Others have looked at this before and found much the same.</p></section>'
+        '<div id="social-history"><h2 id="search-methods">Search methods</h2><p>We read all that the library had on it.</p></div>'
+        '<section id="copyright"><p>The law on copyright has changed a good deal since then.</p></section>'
+    )
+    text = (
+        " Related work Others have looked at this before and found much the same. Search methods We read all that the library had on it. "
+        "The law on copyright has changed a good deal since then."
+    )
+    extras = '<div id="sidebar">Links</div><section id="comments"><p>I liked it.</p></section><div id="ad_2">Buy</div>'
+    for box in ("article", "main"):
+        assert main_text(AROUND.format(f"<{box}>{STORY}</p>{sections}{extras}</{box}>")) == TEXT + text, box
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None, "x"), (2, None, "", "x"), (3, "u", "<nav>only menus</nav>", "x"), (3, "u", "plain  text", "x"),
             (4, "u", "<p>" + "<div>long " * 20_000, "x"), (None, "u", "<p>cut <b", "x")]
