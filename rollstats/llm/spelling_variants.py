@@ -32,7 +32,7 @@ from rollstats.llm.store import stored
 
 WORDS = re.compile("[A-Za-zÀ-ÿ]+")
 _A_TO_Z = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
-COUNTED_WORDS = 1 << 19
+COUNTED_WORDS = 1 << 18
 BLOCK_WORDS = 4096
 TILE = 128
 
