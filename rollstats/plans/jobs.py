@@ -223,11 +223,6 @@ def trend_long_form(spark: SparkSession, tables_dir: str,
 
 # --- raw report files --------------------------------------------------------------------------
 
-def ingest_report_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed report rows of the raw files that pass validation."""
-    return feed.ingest_report_files(read_feed_lines(spark, tables_dir))
-
-
 def validate_report_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every problem that rejects a raw report file."""
     return feed.validate_report_files(read_feed_lines(spark, tables_dir))
