@@ -1,6 +1,7 @@
 """DataFrame -> DataFrame operators on report rows, daily totals and statistics."""
 
 from rollstats.operators.daily import daily_totals, latest_per_key, national_daily_totals
+from rollstats.operators.history import statistics_history
 from rollstats.operators.quality import duplicate_reports, ordered_levels, province_conflicts, series_gaps
 from rollstats.operators.report import facet_order, keep_keys, keep_since, long_form, stddev_band, trend_series, with_log10
 from rollstats.operators.rolling import (
@@ -10,7 +11,7 @@ from rollstats.operators.rolling import (
     trailing_statistics,
     window_sums,
 )
-from rollstats.operators.summary import key_summary, peak_windows, revised_statistics, statistics_long_form
+from rollstats.operators.summary import key_summary, peak_windows, revised_statistics, rising_keys, statistics_long_form
 
 __all__ = [
     "daily_totals",
@@ -26,10 +27,12 @@ __all__ = [
     "peak_windows",
     "province_conflicts",
     "revised_statistics",
+    "rising_keys",
     "rolling_moments_float",
     "rolling_statistics",
     "series_gaps",
     "statistics_from_sums",
+    "statistics_history",
     "statistics_long_form",
     "stddev_band",
     "trailing_statistics",

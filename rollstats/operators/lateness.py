@@ -58,6 +58,45 @@ def late_report_rows(reports: DataFrame, delay_days: int = 0, size: int = 7) ->
     )
 
 
+def delay_report(reports: DataFrame, size: int = 7, key: str = "municipality") -> DataFrame:
+    """What a stream would leave out under each watermark delay, from 0 days to
+    the least delay that loses nothing.
+
+    Per delay_days: late_rows (that miss a window), missed_windows (over all
+    rows), and of the keys' windows those that miss a row (incomplete_windows) or
+    all their rows (lost_windows). No rows lose nothing, so they give delay 0.
+
+    Rows are counted by how many days they are late, and windows by the days that
+    their latest and earliest row are, so the delays are applied to a few hundred
+    counts, not to the rows.
+    """
+    marks = F.broadcast(arrival_watermarks(reports))
+    arrived = reports.join(marks, "published_at", "left").select(
+        key_text(key).alias(key), "date", F.greatest("date", F.coalesce("_seen_max", "date")).alias("seen")
+    )
+    days = arrived.groupBy(key, "date", "seen").agg(F.count(F.lit(1)).alias("rows"))
+    late = F.datediff("seen", "date")
+    rows = days.groupBy(late.alias("late")).agg(F.sum("rows").alias("rows"))
+    ends = F.explode(F.sequence("date", F.date_add("date", size - 1))).alias("end")
+    windows = days.select(key, ends, "seen").groupBy(key, "end").agg(F.max("seen").alias("last"), F.min("seen").alias("first"))
+    by_window = windows.select(F.explode(F.array(
+        F.struct(F.datediff("last", "end").alias("late"), F.lit(1).alias("incomplete"), F.lit(0).alias("lost")),
+        F.struct(F.datediff("first", "end").alias("late"), F.lit(0).alias("incomplete"), F.lit(1).alias("lost")),
+    )).alias("w")).select("w.*").where("late > 0").groupBy("late").agg(F.sum("incomplete").alias("incomplete"), F.sum("lost").alias("lost"))
+    none = reports.sparkSession.range(1).select(F.lit(0).alias("late"))
+    counts = rows.unionByName(by_window, allowMissingColumns=True).unionByName(none, allowMissingColumns=True)
+    # A count applies to every delay shorter than its days; its own number of days shows that nothing is left.
+    delays = counts.select("*", F.explode(F.sequence(F.lit(0), F.col("late"))).alias("delay_days"))
+    missed = F.col("late") > F.col("delay_days")
+    total = lambda count, name: F.coalesce(F.sum(F.when(missed, count)), F.lit(0)).cast("long").alias(name)
+    return delays.groupBy("delay_days").agg(
+        total(F.col("rows"), "late_rows"),
+        total(F.col("rows") * F.least(F.lit(size), F.col("late") - F.col("delay_days")), "missed_windows"),
+        total(F.col("incomplete"), "incomplete_windows"),
+        total(F.col("lost"), "lost_windows"),
+    )
+
+
 def _summed_by_publication(reports: DataFrame, key: str, carry: str) -> DataFrame:
     """Wide sums per publication, key, date and carried value (a hash aggregate)."""
     spread = spread_measures("type", "number")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollstats.functions.measures import square_exact, truncated_mean, truncated_stddev
@@ -72,3 +72,19 @@ def revised_statistics(old: DataFrame, new: DataFrame, key: str = "municipality"
     )
     changed = reduce(Column.__or__, (~F.col(f"old_{v}").eqNullSafe(F.col(f"new_{v}")) for v in values))
     return before.join(after, index).where(changed).select(*index, *[f"{name}_{v}" for v in values for name in ("old", "new")])
+
+
+def rising_keys(trailing: DataFrame, key: str = "municipality", measure: str = "cases", days: int = 7, top: int = 10) -> DataFrame:
+    """Per date, the ``top`` keys whose trailing mean rose most against ``days`` days earlier.
+
+    ``trailing`` has the trailing statistics of each date present. A key without a
+    row exactly ``days`` earlier, or without an increase, is left out. Equal
+    increases rank by key. Each task passes on at most ``top`` rows of a date, so
+    no date is gathered in one.
+    """
+    mean = F.col(f"{measure}_avg")
+    earlier = Window.partitionBy(key).orderBy(F.unix_date("date")).rangeBetween(-days, -days)
+    compared = trailing.select("date", key, mean, F.max(mean).over(earlier).alias("previous_avg"))
+    rise = compared.withColumn("increase", mean - F.col("previous_avg")).where("increase > 0")
+    rank = F.row_number().over(Window.partitionBy("date").orderBy(F.desc("increase"), key))
+    return rise.withColumn("rank", rank).where(F.col("rank") <= top).select("date", "rank", key, mean, "previous_avg", "increase")

@@ -129,6 +129,16 @@ def statistics_revisions(spark: SparkSession, tables_dir: str, cut: str = "2020-
     return ops.revised_statistics(old, new, KEY)
 
 
+def statistics_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of the rolling statistics over all publications, with the time it was valid."""
+    return ops.statistics_history(read_case_reports(spark, tables_dir))
+
+
+def rising_municipalities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each date, the ten municipalities whose 7-day mean of cases rose most in a week."""
+    return ops.rising_keys(trailing_statistics(spark, tables_dir), KEY)
+
+
 def trend_from_reports(spark: SparkSession, tables_dir: str,
                        municipalities: Sequence[str] = REPORT_TREND_MUNICIPALITIES,
                        cutoff: str | dt.date = TREND_CUTOFF) -> DataFrame:
@@ -144,6 +154,11 @@ def late_report_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lateness.late_report_rows(read_case_reports(spark, tables_dir), delay_days=0, size=7)
 
 
+def watermark_delay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a report stream would lose under each watermark delay."""
+    return lateness.delay_report(read_case_reports(spark, tables_dir))
+
+
 # --- data quality ------------------------------------------------------------------------------
 
 def province_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -142,6 +142,44 @@ FROM old JOIN new USING (municipality, window_end, measure)
 WHERE (old.current, old.avg, old.stddev) IS DISTINCT FROM (new.current, new.avg, new.stddev)
 """
 
+# Ten greatest increases of the trailing mean of cases per date.
+RISING_MUNICIPALITIES_SQL = f"""
+WITH t AS ({TRAILING_STATISTICS_SQL}),
+rise AS (
+    SELECT now.date, now.municipality, now.cases_avg, old.cases_avg AS previous_avg, now.cases_avg - old.cases_avg AS increase
+    FROM t now JOIN t old ON now.municipality = old.municipality AND old.date = now.date - 7
+    WHERE now.cases_avg > old.cases_avg
+)
+SELECT date, ROW_NUMBER() OVER (PARTITION BY date ORDER BY increase DESC, municipality)::INT AS rank,
+    municipality, cases_avg, previous_avg, increase
+FROM rise QUALIFY rank <= 10
+"""
+
+# Every row with every window that it misses, under every delay.
+WATERMARK_DELAY_REPORT_SQL = """
+WITH marks AS (
+    SELECT published_at, MAX(MAX(date)) OVER (ORDER BY published_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+    FROM case_reports GROUP BY 1
+),
+placed AS (
+    SELECT r.rowid AS id, COALESCE(municipality, '') AS municipality, date + k::INT AS window_end, COALESCE(seen - (date + k::INT), 0) AS late
+    FROM (SELECT *, ROW_NUMBER() OVER () AS rowid FROM case_reports) r JOIN marks USING (published_at), range(7) t(k)
+),
+delays AS (SELECT UNNEST(RANGE(GREATEST(0, COALESCE(MAX(late), 0)) + 1))::INT AS delay_days FROM placed),
+missed AS (
+    SELECT delay_days, COUNT(DISTINCT id) AS late_rows, COUNT(*) AS missed_windows
+    FROM delays JOIN placed ON late > delay_days GROUP BY 1
+),
+windows AS (SELECT municipality, window_end, MAX(late) AS last, MIN(late) AS first FROM placed GROUP BY 1, 2),
+held AS (
+    SELECT delay_days, COUNT(*) AS incomplete_windows, COUNT(*) FILTER (first > delay_days) AS lost_windows
+    FROM delays JOIN windows ON last > delay_days GROUP BY 1
+)
+SELECT delay_days, COALESCE(late_rows, 0) AS late_rows, COALESCE(missed_windows, 0) AS missed_windows,
+    COALESCE(incomplete_windows, 0) AS incomplete_windows, COALESCE(lost_windows, 0) AS lost_windows
+FROM delays LEFT JOIN missed USING (delay_days) LEFT JOIN held USING (delay_days)
+"""
+
 PROVINCE_CONFLICTS_SQL = """
 SELECT COALESCE(municipality, '') AS municipality, COUNT(DISTINCT province)::INT AS n_provinces,
     list_sort(list_distinct(list(province) FILTER (WHERE province IS NOT NULL))) AS provinces,
@@ -234,6 +272,8 @@ REFERENCE_SQL = {
     "peak_windows": PEAK_WINDOWS_SQL,
     "statistics_long_form": STATISTICS_LONG_FORM_SQL,
     "statistics_revisions": STATISTICS_REVISIONS_SQL,
+    "rising_municipalities": RISING_MUNICIPALITIES_SQL,
+    "watermark_delay_report": WATERMARK_DELAY_REPORT_SQL,
     "province_conflicts": PROVINCE_CONFLICTS_SQL,
     "duplicate_reports": DUPLICATE_REPORTS_SQL,
     "series_gaps": SERIES_GAPS_SQL,
