@@ -8,11 +8,13 @@ no difference how many publications a micro-batch holds, or whether one
 publication is spread over several. Publications are expected in order: a row
 that turns up after its windows were written is left out of them.
 
-Each micro-batch writes three tables below the output folder, partitioned by
-its batch id: the rows that arrived, the greatest date of each publication, and
-the windows that it closed. A batch that runs again after a failure replaces its
-own partitions, so nothing is lost or repeated. Only the months of the rows that
-the newly closed windows hold are read again.
+Between micro-batches the stream keeps only what open windows need: the rows of
+their days, summed per publication, and the greatest dates of the publications.
+Everything else is left out of the next batch's state, so the state is bounded by
+the delay and doesn't grow with the stream. There are two copies of it: a batch
+reads the one that the batch before it wrote and replaces the other. A batch that
+runs again after a failure so finds the same state as before, and replaces its own
+output; nothing is lost or repeated.
 """
 
 from __future__ import annotations
@@ -27,9 +29,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollstats.operators import lateness
 from rollstats.schema import REPORT_SCHEMA
-from rollstats.streaming.ingest import replace_batch
+from rollstats.sources.maintained import read_maintained, replace_partitions
 
-_ARRIVED = "batch_id long, month date"
+_OPEN = "published_at timestamp, date date, municipality string, province string, type string, number long, batch_id long"
 _PUBLICATIONS = "published_at timestamp, date date, batch_id long"
 
 
@@ -63,9 +65,17 @@ def read_report_files(spark: SparkSession, source_dir: str, files_per_batch: int
     return reader.parquet(source_dir)
 
 
-def _marks(spark: SparkSession, table_dir: str, last_batch: int) -> DataFrame:
-    seen = spark.read.schema(_PUBLICATIONS).parquet(f"{table_dir}/publications")
-    return lateness.arrival_watermarks(seen.where(F.col("batch_id") <= last_batch))
+def _state_path(table_dir: str, name: str, batch_id: int) -> str:
+    return f"{table_dir}/{name}-{batch_id % 2}"
+
+
+def _state(spark: SparkSession, table_dir: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """The open rows and publications that a batch left."""
+    tables = (("open", _OPEN), ("publications", _PUBLICATIONS))
+    if batch_id < 0:
+        return tuple(spark.createDataFrame([], schema).drop("batch_id") for _, schema in tables)
+    read = [spark.read.schema(schema).parquet(_state_path(table_dir, name, batch_id)) for name, schema in tables]
+    return tuple(table.where(F.col("batch_id") == batch_id).drop("batch_id") for table in read)
 
 
 def _first_open(marks: DataFrame, job: WindowJob) -> dt.date | None:
@@ -74,20 +84,21 @@ def _first_open(marks: DataFrame, job: WindowJob) -> dt.date | None:
     return seen and seen - dt.timedelta(days=job.delay_days)
 
 
-def _windows(spark: SparkSession, table_dir: str, job: WindowJob, marks: DataFrame, last_batch: int,
-             start: dt.date | None, stop: dt.date | None) -> DataFrame:
-    """The windows that end from ``start`` until the day before ``stop``."""
-    schema = f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in REPORT_SCHEMA)}, {_ARRIVED}"
-    rows = spark.read.schema(schema).parquet(f"{table_dir}/arrived").where(F.col("batch_id") <= last_batch)
-    ends = F.lit(True)
-    if start:
-        first_day = start - dt.timedelta(days=job.size - 1)
-        rows = rows.where((F.col("month") >= first_day.replace(day=1)) & (F.col("date") >= first_day))
-        ends = F.col(job.end) >= start
-    if stop:
-        rows = rows.where((F.col("month") < stop) & (F.col("date") < stop))
-        ends = ends & (F.col(job.end) < stop)
-    return job.result(rows, delay_days=job.delay_days, marks=marks).where(ends)
+def _keep_state(rows: DataFrame, publications: DataFrame, first_open: dt.date | None, job: WindowJob, table_dir: str, batch_id: int) -> None:
+    """Store what the windows from ``first_open`` on need."""
+    if first_open:
+        rows = rows.where(F.col("date") > first_open - dt.timedelta(days=job.size))
+    keep = lambda table, name: table.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+        _state_path(table_dir, name, batch_id)
+    )
+    keep(rows, "open")
+    oldest, last = rows.agg(F.min("published_at")).first()[0], publications.agg(F.max("published_at")).first()[0]
+    if last:
+        # Of the publications before the oldest open row's, only the greatest date matters.
+        before = F.col("published_at") < F.lit(min(oldest or last, last))
+        past = publications.where(before).agg(F.max("published_at").alias("published_at"), F.max("date").alias("date"))
+        publications = publications.where(~before).unionByName(past.where("published_at is not null"))
+    keep(publications, "publications")
 
 
 def start_report_stream(reports: DataFrame, job: WindowJob, table_dir: str, checkpoint_dir: str,
@@ -96,28 +107,54 @@ def start_report_stream(reports: DataFrame, job: WindowJob, table_dir: str, chec
     spark = reports.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        replace_batch(batch.withColumn("month", F.trunc("date", "month")), f"{table_dir}/arrived", batch_id, "month")
-        arrived = spark.read.schema(_PUBLICATIONS).parquet(f"{table_dir}/arrived").where(F.col("batch_id") == batch_id)
-        replace_batch(arrived.groupBy("published_at").agg(F.max("date").alias("date")), f"{table_dir}/publications", batch_id)
-        marks = _marks(spark, table_dir, batch_id)
-        start, stop = _first_open(_marks(spark, table_dir, batch_id - 1), job), _first_open(marks, job)
-        closed = _windows(spark, table_dir, job, marks, batch_id, start, stop)
-        replace_batch(closed if stop else closed.limit(0), f"{table_dir}/closed", batch_id)
+        open_rows, publications = _state(spark, table_dir, batch_id - 1)
+        start = _first_open(lateness.arrival_watermarks(publications), job)
+        of_row = [c for c in open_rows.columns if c != "number"]
+        arrived = batch.groupBy(*of_row).agg(F.sum("number").alias("number"))
+        rows = open_rows.unionByName(arrived).persist()
+        publications = publications.unionByName(arrived.groupBy("published_at").agg(F.max("date").alias("date")))
+        publications = publications.groupBy("published_at").agg(F.max("date").alias("date")).persist()
+        try:
+            marks = lateness.arrival_watermarks(publications)
+            stop = _first_open(marks, job)
+            windows = job.result(rows, delay_days=job.delay_days, marks=marks)
+            closed = windows.where(F.col(job.end) < stop) if stop else windows.limit(0)
+            _write_closed(closed.where(F.col(job.end) >= start) if start else closed, table_dir, batch_id)
+            _keep_state(rows, publications, stop, job, table_dir, batch_id)
+        finally:
+            rows.unpersist()
+            publications.unpersist()
 
     writer = reports.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     return (writer.trigger(**trigger) if trigger else writer).start()
 
 
+def flush(spark: SparkSession, table_dir: str, job: WindowJob) -> None:
+    """Write the windows that are still open, as they stand, once the stream has ended.
+
+    If the stream is started again after all, its next batch replaces them."""
+    stored = [p for slot in (0, 1) if (p := _last_batch(spark, table_dir, slot)) is not None]
+    if not stored:
+        return
+    rows, publications = _state(spark, table_dir, max(stored))
+    marks = lateness.arrival_watermarks(publications)
+    start = _first_open(marks, job)
+    windows = job.result(rows, delay_days=job.delay_days, marks=marks)
+    _write_closed(windows.where(F.col(job.end) >= start) if start else windows, table_dir, max(stored) + 1)
+
+
+def _write_closed(windows: DataFrame, table_dir: str, batch_id: int) -> None:
+    numbered = windows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    replace_partitions(numbered, f"{table_dir}/closed", ["batch_id"], [(batch_id,)])
+
+
+def _last_batch(spark: SparkSession, table_dir: str, slot: int) -> int | None:
+    publications = read_maintained(spark, _state_path(table_dir, "publications", slot), _PUBLICATIONS, "batch_id")
+    return publications.agg(F.max("batch_id")).first()[0]
+
+
 def read_closed(spark: SparkSession, table_dir: str, job: WindowJob) -> DataFrame:
-    """All windows written so far."""
-    schema = job.result(spark.createDataFrame([], REPORT_SCHEMA), delay_days=job.delay_days).schema
-    return spark.read.schema(schema).parquet(f"{table_dir}/closed").drop("batch_id")
-
-
-def read_open(spark: SparkSession, table_dir: str, job: WindowJob) -> DataFrame:
-    """The windows not yet closed, as they stand; with ``read_closed``, the
-    result if nothing else arrives. Read it while no batch is running."""
-    last = spark.read.schema(_PUBLICATIONS).parquet(f"{table_dir}/publications").agg(F.max("batch_id")).first()[0]
-    last = -1 if last is None else last
-    marks = _marks(spark, table_dir, last)
-    return _windows(spark, table_dir, job, marks, last, _first_open(marks, job), None)
+    """All windows written so far, each of them once."""
+    columns = job.result(spark.createDataFrame([], REPORT_SCHEMA), delay_days=job.delay_days).dtypes
+    schema = ", ".join(f"{name} {kind}" for name, kind in columns)
+    return read_maintained(spark, f"{table_dir}/closed", schema, job.end)

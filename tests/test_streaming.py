@@ -9,6 +9,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from rollstats.operators import lateness
 from rollstats.schema import REPORT_SCHEMA
@@ -26,22 +27,29 @@ BATCHES = [
 ]
 
 
-def _run(spark, batches, job, files_per_batch=None):
-    """Each batch starts the stream again from its checkpoint."""
+def _run(spark, batches, job, flush_always=False):
+    """Each batch starts the stream again from its checkpoint, also after a failure."""
     root = tempfile.mkdtemp(prefix="stream-test-")
     src, tables, ckpt = (os.path.join(root, p) for p in ("src", "tables", "ckpt"))
     for batch in batches:
         spark.createDataFrame(batch, REPORT_SCHEMA).coalesce(1).write.mode("append").parquet(src)
-        arriving = streams.read_report_files(spark, src, files_per_batch)
-        streams.start_report_stream(arriving, job, tables, ckpt, {"availableNow": True}).awaitTermination()
-    return streams.read_closed(spark, tables, job), streams.read_open(spark, tables, job)
+        start = lambda: streams.start_report_stream(streams.read_report_files(spark, src), job, tables, ckpt, {"availableNow": True}).awaitTermination()
+        try:
+            start()
+        except StreamingQueryException:
+            start()
+        if flush_always:
+            streams.flush(spark, tables, job)
+    closed = streams.read_closed(spark, tables, job).collect()
+    streams.flush(spark, tables, job)
+    return closed, streams.read_closed(spark, tables, job), tables
 
 
 def test_late_row_counts_only_in_open_windows(spark):
-    closed, still_open = _run(spark, BATCHES, streams.rolling_statistics_job(delay_days=0))
-    assert {str(r.window_end) for r in closed.collect()} == {"2020-07-01", "2020-07-02", "2020-07-03"}
+    closed, flushed, _ = _run(spark, BATCHES, streams.rolling_statistics_job(delay_days=0))
+    assert {str(r.window_end) for r in closed} == {"2020-07-01", "2020-07-02", "2020-07-03"}
     got = {(str(r.window_end), r.municipality): (r.n_days, r.cases_avg, r.cases_stddev)
-           for r in closed.union(still_open).where("municipality = 'A'").collect()}
+           for r in flushed.where("municipality = 'A'").collect()}
     assert got[("2020-07-02", "A")] == (1, 10, 0)
     assert got[("2020-07-03", "A")] == (1, 10, 0)
     assert got[("2020-07-04", "A")] == (3, 50, 37)
@@ -56,8 +64,46 @@ def test_grouping_of_publications_changes_nothing(spark, job):
     split = [[row] for row in together[0]]
     expected = sorted(map(tuple, job.result(spark.createDataFrame(together[0], REPORT_SCHEMA), delay_days=0).collect()))
     for batches in (BATCHES, together, split):
-        closed, still_open = _run(spark, batches, job)
-        assert sorted(map(tuple, closed.union(still_open).collect())) == expected
+        _, flushed, _ = _run(spark, batches, job)
+        assert sorted(map(tuple, flushed.collect())) == expected
+
+
+def _publications(count):
+    """One made-up report a day, published on the next, and now and then one that is ten days late."""
+    day = lambda n: dt.date(2020, 7, 1) + dt.timedelta(days=n)
+    pub = lambda n: dt.datetime(2020, 7, 2) + dt.timedelta(days=n)
+    return [_rows(pub(n), *[(str(day(d)), "A", n) for d in ([n, n - 10] if n % 7 == 6 else [n])]) for n in range(count)]
+
+
+def test_state_is_bounded_and_batches_can_run_again(spark, monkeypatch):
+    job = streams.rolling_statistics_job(delay_days=2)
+    batches = _publications(24)
+    grouped = [sum(batches[i : i + 4], []) for i in range(0, 24, 4)]
+    expected = sorted(map(tuple, job.result(spark.createDataFrame(sum(batches, []), REPORT_SCHEMA), delay_days=2).collect()))
+    keep_state, failed = streams._keep_state, []
+
+    def fails_once(*args):
+        """Every second batch stops after its output was written, and runs again."""
+        if args[-1] % 2 and args[-1] not in failed:
+            failed.append(args[-1])
+            raise RuntimeError("stopped for the test")
+        keep_state(*args)
+
+    monkeypatch.setattr(streams, "_keep_state", fails_once)
+    _, flushed, tables = _run(spark, grouped, job)
+    assert failed == [1, 3, 5]
+    assert sorted(map(tuple, flushed.collect())) == expected
+    for name in ("open", "publications"):
+        for slot in (0, 1):
+            assert spark.read.parquet(f"{tables}/{name}-{slot}").count() <= 4 + 2 + 7 + 1
+
+
+def test_a_flushed_stream_can_go_on(spark):
+    job = streams.daily_totals_job()
+    rows = sum(BATCHES, [])
+    expected = sorted(map(tuple, job.result(spark.createDataFrame(rows, REPORT_SCHEMA), delay_days=0).collect()))
+    _, flushed, _ = _run(spark, BATCHES, job, flush_always=True)
+    assert sorted(map(tuple, flushed.collect())) == expected
 
 
 def test_late_rows_report(spark):
