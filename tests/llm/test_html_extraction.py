@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from rollstats.llm.html_extraction import extract_pages, main_text
 
 AROUND = (
@@ -46,6 +48,35 @@ def test_sections_with_ids_made_from_headings():
         assert main_text(AROUND.format(f"<{box}>{STORY}</p>{sections}{extras}</{box}>")) == TEXT + text, box
 
 
+def test_wrappers_with_names_of_surroundings():
+    for name in ("sidebar-right", "header-fixed", "nav-open", "search-results"):
+        for box in ("article", "main", "div"):
+            page = AROUND.format(f'<{box}>{STORY}</{box}>').replace('<body class="has-sidebar">', f'<body><div class="{name}">')
+            assert main_text(page) == TEXT, (name, box)
+
+
+def test_sections_with_classes_like_surroundings():
+    text = "Others have looked at this before and found much the same."
+    for name in ("related-work", "social-history", "copyright-law", "share-price"):
+        for box in ("article", "main"):
+            page = AROUND.format(f'<{box}>{STORY}</p><section class="{name}">{text}</section><div class="{name}">{text}</div></{box}>')
+            assert main_text(page) == f"{TEXT} {text} {text}", (name, box)
+
+
+def test_comments_and_teasers_in_article_elements():
+    comment = '<article class="comment-body"><p>' + "A very long and thoughtful comment. " * 90 + "</p></article>"
+    teasers = "<aside><article><p>" + "Another story that you might like to read. " * 90 + "</p></article></aside>"
+    for page in (f"<div>{STORY}</div>", f"<article>{STORY}</article>", f"<main>{STORY}{teasers}</main>"):
+        assert main_text(AROUND.format(f'{page}<div id="comments">{comment}</div>{teasers}' if "main" in page or "article" in page else f'{page}<div id="comments">{comment}</div>')) == TEXT
+
+
+def test_time_grows_with_the_page():
+    for tag, end in (("<div>", ""), ("<b>", "</i>"), ("<article>", "</p>")):
+        start = time.process_time()
+        assert main_text("<p>text" + f"{tag}{end}" * 100_000) == "text" or tag == "<article>"
+        assert time.process_time() - start < 5
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None, "x"), (2, None, "", "x"), (3, "u", "<nav>only menus</nav>", "x"), (3, "u", "plain  text", "x"),
             (4, "u", "<p>" + "<div>long " * 20_000, "x"), (None, "u", "<p>cut <b", "x")]
