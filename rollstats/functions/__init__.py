@@ -17,7 +17,6 @@ from rollstats.functions.timefmt import (
     instant_text_to_date,
     is_instant_text,
     parse_date_text,
-    window_end_date,
 )
 from rollstats.functions.values import log10_positive
 
@@ -40,5 +39,4 @@ __all__ = [
     "strip_record_end",
     "truncated_mean",
     "truncated_stddev",
-    "window_end_date",
 ]

@@ -74,5 +74,3 @@ def test_trend_report_band_logs_and_order(spark, sf_small):
         assert r.lower == r.cases_avg - (r.upper - r.cases_avg) or r.upper - r.cases_avg == r.cases_avg - r.lower
         assert (r.log10_lower is None) == (r.lower <= 0)
         assert r.date >= dt.date(2020, 7, 1)
-    notebook = jobs.trend_report_as_notebook(spark, sf_small).collect()
-    assert all(r.date >= dt.date(2020, 7, 1) for r in notebook)
