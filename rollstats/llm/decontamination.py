@@ -10,8 +10,9 @@ in any order, can't belong to a leak and are skipped before. A candidate leaks t
 item, and enough of its answer if it has one, so that edits, dropped words and other
 punctuation don't hide a copy.
 
-The vocabulary, the projection and the items depend on the benchmark alone and
-are sent to the tasks; larger benchmarks run in blocks of ``BLOCK_ITEMS``.
+Items shorter than a passage and its step have shorter ones of their own. Documents
+are stored once as numbers of the benchmark's words, and searched for ``BLOCK_ITEMS``
+items at a time, so the index that a task holds doesn't grow with the benchmark.
 Document frequencies and the projection are taken from all documents, so that
 words which only one of them holds have their place in it.
 """
@@ -59,28 +60,33 @@ def common_words(item: list[int], found: list[int]) -> int:
 
 
 class _Items:
-    """One block of benchmark items as word numbers; 0 stands for any other word."""
-
-    def __init__(self, rows: list[tuple[object, str | None, str | None]]):
-        texts = [(i, words_of(t), words_of(a)) for i, t, a in rows]
-        texts = [(i, t, a) for i, t, a in texts if t]
-        self.ids = [i for i, _, _ in texts]
-        self.number = {w: n for n, w in enumerate(sorted({w for _, t, a in texts for w in t + a}), start=1)}
-        self.words = [[self.number[w] for w in t] for _, t, _ in texts]
-        self.distinct = [set(w) for w in self.words]
-        self.answers = [[self.number[w] for w in a] for _, _, a in texts]
-        shortest = min(map(len, self.words), default=PASSAGE_WORDS)
-        self.stride = max(1, min(STRIDE, shortest // 4))
-        self.passage = max(1, min(PASSAGE_WORDS, shortest - self.stride + 1))
-        self.starts = [(k, s) for k, w in enumerate(self.words) for s in range(len(w) - self.passage + 1)]
+    """One block of benchmark items as word numbers, with the passages of each length."""
 
-    def slack(self, length: int) -> int:
+    def __init__(self, rows: list[tuple[object, list[str], list[str]]], number: dict[str, int]):
+        self.ids = [i for i, _, _ in rows]
+        self.words = [[number[w] for w in t] for _, t, _ in rows]
+        self.distinct = [set(w) for w in self.words]
+        self.answers = [[number[w] for w in a] for _, _, a in rows]
+        self.strides = [max(1, min(STRIDE, len(w) // 4)) for w in self.words]
+        self.starts: dict[tuple[int, int], list[tuple[int, int]]] = {}
+        for k, (words, stride) in enumerate(zip(self.words, self.strides)):
+            passage = min(PASSAGE_WORDS, len(words) - stride + 1)
+            self.starts.setdefault((passage, stride), []).extend((k, s) for s in range(len(words) - passage + 1))
+
+    def slack(self, item: int) -> int:
         """Words before and after an item's place that its copy may reach into."""
-        return length // 4 + self.stride
+        return len(self.words[item]) // 4 + self.strides[item]
+
+    def index(self, projection: np.ndarray) -> dict[tuple[int, int], np.ndarray]:
+        """The unit vectors of all passages, by passage length and stride."""
+        return {
+            (size, stride): _unit(np.stack([projection[self.words[k][s : s + size]].sum(axis=0) for k, s in starts]))
+            for (size, stride), starts in self.starts.items()
+        }
+
 
-    def numbers(self, text: str) -> np.ndarray:
-        get = self.number.get
-        return np.fromiter((get(w, 0) for w in words_of(text)), dtype="<u4")
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), _LEAST_NORM)
 
 
 class _RareWords:
@@ -94,8 +100,9 @@ class _RareWords:
         lengths = np.array([len(w) for w in items.words])
         wanted = np.ceil(MIN_OVERLAP * lengths - 1e-9).astype(np.int64)
         self.least = np.maximum(1, wanted // 4)
-        self.reach = np.array([n + items.slack(n) for n in lengths])
-        self.region = np.array([n + 2 * items.slack(n) for n in lengths])
+        slack = np.array([items.slack(k) for k in range(len(lengths))])
+        self.reach = lengths + slack
+        self.region = lengths + 2 * slack
         rare = [
             (word, k)
             for k, words in enumerate(items.words)
@@ -125,33 +132,42 @@ class _RareWords:
         return np.cumsum(edges[:-1]) > 0
 
 
-def _leaks(items: _Items, rare: _RareWords, projection: np.ndarray, index: np.ndarray, numbers: np.ndarray) -> dict[int, float]:
+def _candidates(
+    items: _Items, rare: _RareWords, projection: np.ndarray, index: dict[tuple[int, int], np.ndarray], numbers: np.ndarray
+) -> Iterator[tuple[int, int]]:
+    """Items, and where each would begin, by passages of the document that are close to one of the item's."""
+    near = rare.near(numbers)
+    for (size, stride), vectors in index.items():
+        starts = np.arange(0, max(0, len(numbers) - size) + 1, stride)
+        starts = starts[near[starts]]
+        for first in range(0, len(starts), _COSINE_ROWS):
+            some = starts[first : first + _COSINE_ROWS]
+            at = np.minimum(some[:, None] + np.arange(size), len(numbers) - 1)
+            cosines = _unit(projection[numbers[at]].sum(axis=1)) @ vectors.T
+            for row, column in zip(*np.nonzero(cosines >= MIN_COSINE)):
+                item, offset = items.starts[size, stride][column]
+                yield item, int(some[row]) - offset
+
+
+def _leaks(
+    items: _Items, rare: _RareWords, projection: np.ndarray, index: dict[tuple[int, int], np.ndarray], numbers: np.ndarray
+) -> dict[int, float]:
     """Items that a document leaks, with the share of the item's words found."""
-    size = items.passage
-    starts = np.arange(0, max(0, len(numbers) - size) + 1, items.stride)
-    starts = starts[rare.near(numbers)[starts]]
     found: dict[int, float] = {}
     seen = set()
-    for first in range(0, len(starts), _COSINE_ROWS):
-        some = starts[first : first + _COSINE_ROWS]
-        at = np.minimum(some[:, None] + np.arange(size), len(numbers) - 1)
-        vectors = projection[numbers[at]].sum(axis=1)
-        vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), _LEAST_NORM)
-        for row, column in zip(*np.nonzero(vectors @ index.T >= MIN_COSINE)):
-            item, offset = items.starts[column]
-            begin = int(some[row]) - offset
-            if (item, begin // items.stride) in seen:
-                continue
-            seen.add((item, begin // items.stride))
-            words = items.words[item]
-            slack = items.slack(len(words))
-            region = numbers[max(0, begin - slack) : begin + len(words) + slack].tolist()
-            if len(items.distinct[item].difference(region)) > (1 - MIN_OVERLAP) * len(words):
-                continue  # too many of the item's words are missing for any subsequence
-            share = common_words(words, region) / len(words)
-            answer = items.answers[item]
-            if share >= MIN_OVERLAP and common_words(answer, region) >= MIN_ANSWER * len(answer):
-                found[item] = max(share, found.get(item, 0.0))
+    for item, begin in _candidates(items, rare, projection, index, numbers):
+        if (item, begin // items.strides[item]) in seen:
+            continue
+        seen.add((item, begin // items.strides[item]))
+        words = items.words[item]
+        slack = items.slack(item)
+        region = numbers[max(0, begin - slack) : begin + len(words) + slack].tolist()
+        if len(items.distinct[item].difference(region)) > (1 - MIN_OVERLAP) * len(words):
+            continue  # too many of the item's words are missing for any subsequence
+        share = common_words(words, region) / len(words)
+        answer = items.answers[item]
+        if share >= MIN_OVERLAP and common_words(answer, region) >= MIN_ANSWER * len(answer):
+            found[item] = max(share, found.get(item, 0.0))
     return found
 
 
@@ -172,9 +188,9 @@ def _in_documents(numbered: DataFrame, size: int) -> np.ndarray:
     return in_documents
 
 
-def _projection(numbered: DataFrame, items: _Items, documents: int, in_documents: np.ndarray) -> np.ndarray:
+def _projection(numbered: DataFrame, documents: int, in_documents: np.ndarray) -> np.ndarray:
     """TF-IDF weights times the leading right singular vectors, one row per word."""
-    size, count = len(items.number) + 1, items.passage
+    size = len(in_documents)
     weight = np.log((2 + documents) / (1 + in_documents))
     weight[0] = 0
     dimensions = min(DIMENSIONS, size)
@@ -187,7 +203,7 @@ def _projection(numbered: DataFrame, items: _Items, documents: int, in_documents
                 numbers = np.frombuffer(cell, "<u4")
                 at = np.flatnonzero(numbers)
                 if len(at):
-                    opens = np.diff(at // count, prepend=-1) > 0
+                    opens = np.diff(at // PASSAGE_WORDS, prepend=-1) > 0
                     passages = np.add.reduceat(noise[numbers[at]], np.flatnonzero(opens))
                     order = np.argsort(numbers[at], kind="stable")
                     words, first = np.unique(numbers[at][order], return_index=True)
@@ -202,17 +218,21 @@ def _projection(numbered: DataFrame, items: _Items, documents: int, in_documents
     return (basis * weight[:, None]).astype(np.float32)
 
 
-def _search(docs: DataFrame, items: _Items, id_types: tuple[str, str]) -> DataFrame:
-    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _numbered(docs: DataFrame, number: dict[str, int]) -> DataFrame:
+    """Documents as the numbers of their words; 0 stands for any word that no item has."""
+
+    def convert(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        get = number.get
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "numbers": [items.numbers(t).tobytes() for t in batch["text"]]})
+            numbers = [np.fromiter((get(w, 0) for w in words_of(t)), dtype="<u4").tobytes() for t in batch["text"]]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "numbers": numbers})
+
+    return stored(docs.mapInPandas(convert, f"doc_id {dict(docs.dtypes)['doc_id']}, numbers binary"), "numbered-texts")
+
 
-    numbered = stored(docs.mapInPandas(number, f"doc_id {id_types[0]}, numbers binary"), "numbered-texts")
-    in_documents = _in_documents(numbered, len(items.number) + 1)
-    projection = _projection(numbered, items, numbered.count(), in_documents)
+def _search(numbered: DataFrame, items: _Items, in_documents: np.ndarray, projection: np.ndarray, item_type: str) -> DataFrame:
     rare = _RareWords(items, in_documents)
-    index = np.stack([projection[items.words[k][s : s + items.passage]].sum(axis=0) for k, s in items.starts])
-    index /= np.maximum(np.linalg.norm(index, axis=1, keepdims=True), _LEAST_NORM)
+    index = items.index(projection)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -224,7 +244,7 @@ def _search(docs: DataFrame, items: _Items, id_types: tuple[str, str]) -> DataFr
             ]
             yield pd.DataFrame(rows, columns=["doc_id", "item_id", "overlap"])
 
-    return numbered.mapInPandas(search, f"doc_id {id_types[0]}, item_id {id_types[1]}, overlap double")
+    return numbered.mapInPandas(search, f"doc_id {dict(numbered.dtypes)['doc_id']}, item_id {item_type}, overlap double")
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -241,16 +261,16 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     asked = stored(benchmark.select("item_id", "text", answer.alias("answer")), "benchmark-items")
     texts = docs.select("doc_id", whole_text("text").alias("text"))
     id_types = dict(texts.dtypes)["doc_id"], dict(asked.dtypes)["item_id"]
-    found, block = [], []
-    for row in asked.toLocalIterator():
-        block.append(tuple(row))
-        if len(block) == BLOCK_ITEMS:
-            found.append(block)
-            block = []
-    blocks = [items for b in [*found, block] if (items := _Items(b)).ids]
-    if not blocks:
+    rows = [(i, words_of(t), words_of(a)) for i, t, a in asked.toLocalIterator()]
+    rows = [row for row in rows if row[1]]
+    if not rows:
         return texts.sparkSession.createDataFrame([], f"doc_id {id_types[0]}, item_id {id_types[1]}, overlap double")
-    return reduce(DataFrame.unionAll, (_search(texts, items, id_types) for items in blocks))
+    number = {w: n for n, w in enumerate(sorted({w for _, t, a in rows for w in t + a}), start=1)}
+    numbered = _numbered(texts, number)
+    in_documents = _in_documents(numbered, len(number) + 1)
+    projection = _projection(numbered, numbered.count(), in_documents)
+    blocks = (_Items(rows[k : k + BLOCK_ITEMS], number) for k in range(0, len(rows), BLOCK_ITEMS))
+    return reduce(DataFrame.unionAll, (_search(numbered, items, in_documents, projection, id_types[1]) for items in blocks))
 
 
 def benchmark_leaks_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -90,3 +90,29 @@ def test_empty_tables(spark):
     benchmark = spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")
     assert benchmark_leaks(docs, benchmark).count() == 0
     assert benchmark_leaks(docs, benchmark.limit(0)).count() == 0
+
+
+def test_items_of_any_length_match_brute_force(spark):
+    rng = random.Random(21)
+    vocabulary = [f"word{i}" for i in range(3000)]
+    items = [rng.sample(vocabulary, n) for n in (1, 2, 3, 5, 8, 12, 14, 15, 16, 40, 120)]
+    docs = []
+    for i in range(120):
+        words = rng.choices(vocabulary, k=rng.randint(0, 80))
+        copy = [w for w in items[i % len(items)] if rng.random() > (i % 5) / 10]
+        at = rng.randint(0, len(words))
+        docs.append(words[:at] + copy + words[at:])
+    expected = set()
+    for i, words in enumerate(docs):
+        for k, item in enumerate(items):
+            slack = len(item) // 4 + 1
+            regions = (words[max(0, b - slack) : b + len(item) + slack] for b in range(-slack, len(words)))
+            if max((subsequence(item, r) for r in regions), default=0) >= 0.7 * len(item):
+                expected.add((i, k))
+    got = benchmark_leaks(
+        spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(docs)], "doc_id long, text string"),
+        spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(items)], "item_id long, text string"),
+    )
+    found = {(r.doc_id, r.item_id) for r in got.collect()}
+    assert len(expected) > 80 and found <= expected
+    assert len(found) >= 0.95 * len(expected), sorted(expected - found)

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from rollstats.llm.context_coder import decode_ids, encode_ids
+from rollstats.llm.context_coder import BLOCK_IDS, decode_ids, encode_ids
 from rollstats.llm.token_files import read_token_files, write_token_files
 
 
@@ -27,6 +27,16 @@ def test_ids_survive_coding():
     assert len(payload) < len(ids) / 2
 
 
+def test_blocks_are_read_alone():
+    ids = np.random.default_rng(4).zipf(1.2, 3 * BLOCK_IDS + 50) % 60_000
+    payload, sizes, checksums = encode_ids(ids)
+    ends = np.cumsum(sizes) * 2
+    for block in (1, 3):
+        part = ids[block * BLOCK_IDS : (block + 1) * BLOCK_IDS]
+        alone = payload[ends[block - 1] : ends[block]]
+        assert (decode_ids(alone, sizes[block : block + 1], checksums[block : block + 1], len(part)) == part).all()
+
+
 def test_damage_is_noticed():
     payload, sizes, checksums = encode_ids(np.arange(5000))
     with pytest.raises(ValueError):
