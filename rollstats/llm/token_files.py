@@ -9,13 +9,14 @@ row's offset in the file and the files' totals.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,34 +27,42 @@ from rollstats.llm.store import read_documents, whole_text
 from rollstats.session import scratch_path
 
 END_ID = 1
-RUN_IDS = 1 << 22
-CACHED_WORDS = 1 << 19
+RUN_IDS = 1 << 21
+SLICE_CHARS = 1 << 23
 _FILE = (
     "file int, offset long, doc_ids array<long>, lengths array<long>, ids binary, "
     "block_words array<int>, block_checksums array<long>"
 )
 
 
-class _WordIds:
-    """Token ids of a text, from a cache of its words' ids.
+def _token_ids(tokenizer: Tokenizer, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of some texts, each with its end id, and how many each text has.
 
-    For tokenizers that drop white space and never join words across it; then
-    the ids of a text are those of its words, one after another.
+    For tokenizers that drop white space and never join words across it; then the
+    ids of a text are those of its words, and each distinct word is encoded once.
     """
-
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
-        self.known: dict[str, list[int]] = {}
-
-    def __call__(self, text: str) -> Iterator[int]:
-        words = re.split(r"[ \n\t\r]+", text)
-        new = list({w for w in words if w not in self.known})
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known = {}
-            new = list(set(words))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = found.ids
-        return chain.from_iterable(map(self.known.__getitem__, words))
+    spaced = pa.array(texts, pa.large_string())
+    for space in "\n\t\r":
+        spaced = pc.replace_substring(spaced, space, " ")
+    split = pc.split_pattern(spaced, " ")
+    words = split.flatten().dictionary_encode()
+    encoded = [e.ids for e in tokenizer.encode_batch_fast(words.dictionary.to_pylist(), add_special_tokens=False)]
+    known = np.fromiter(chain.from_iterable(encoded), dtype=np.uint32)
+    sizes = np.fromiter(map(len, encoded), dtype=np.int32, count=len(encoded))
+    starts = np.cumsum(sizes) - sizes
+    words = words.indices.to_numpy()
+    counts = sizes[words]
+    ends = np.concatenate([[0], np.cumsum(counts)])
+    ids = known[np.repeat(starts[words] - ends[:-1], counts) + np.arange(ends[-1])]
+    borders = ends[split.offsets.to_numpy()]
+    return np.insert(ids, borders[1:], end_id), np.diff(borders) + 1
+
+
+def _slices(texts: pd.Series) -> Iterator[slice]:
+    """Neighbouring texts of about ``SLICE_CHARS`` together; a longer one stands alone."""
+    group = np.cumsum(texts.str.len().to_numpy()) // SLICE_CHARS
+    edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
+    return (slice(a, b) for a, b in zip(edges, edges[1:]) if a < b)
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int = END_ID) -> None:
@@ -66,7 +75,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        ids_of = _WordIds(Tokenizer.from_str(tokenizer))
+        coder = Tokenizer.from_str(tokenizer)
         offset, size, doc_ids, parts = 0, 0, [], []
 
         def run() -> pd.DataFrame:
@@ -77,13 +86,15 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
 
         for batch in batches:
             numbers = batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None).tolist()
-            for number, text in zip(numbers, batch["text"]):
-                parts.append(np.array([*ids_of(text), end_id], dtype=np.uint32))
-                doc_ids.append(number)
-                size += len(parts[-1])
-                if size >= RUN_IDS:
-                    yield run()
-                    offset, size, doc_ids, parts = offset + size, 0, [], []
+            for some in _slices(batch["text"]):
+                ids, lengths = _token_ids(coder, batch["text"].iloc[some].tolist(), end_id)
+                for number, part in zip(numbers[some], np.split(ids, np.cumsum(lengths)[:-1])):
+                    parts.append(part)
+                    doc_ids.append(number)
+                    size += len(part)
+                    if size >= RUN_IDS:
+                        yield run()
+                        offset, size, doc_ids, parts = offset + size, 0, [], []
         if parts:
             yield run()
 
