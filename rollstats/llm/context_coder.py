@@ -19,13 +19,14 @@ import zlib
 
 import numpy as np
 
-BLOCK_IDS = 4096
-SLOTS = 4096
+BLOCK_IDS = 2048
+SLOTS = 2048
 MAX_ID = 1 << 16
 _FULL = np.uint64((1 << 48) - 1)
 _U = np.uint64
-# A digit's count grows by this with each id, so a whole block's counts stay below 1 << 16.
-_STEP = 15
+# A digit's count grows by this with each id, so the product of two totals stays below the narrowest interval.
+_STEP = 7
+_NARROWEST = 1 << 28
 _ONE = 1 << 16
 _LEAST = 64
 _TRUST = 8
@@ -57,16 +58,19 @@ class _Range:
 
     def narrow(self, lanes: np.ndarray, below: np.ndarray, count: np.ndarray, total: np.ndarray | np.uint64) -> None:
         unit = self.range[lanes] // total
-        low = self.low[lanes] + unit * below.astype(_U)
-        width = unit * count.astype(_U)
-        self.low[lanes], self.range[lanes] = low, width
+        self.low[lanes] += unit * below.astype(_U)
+        self.range[lanes] = unit * count.astype(_U)
+
+    def settle(self, lanes: np.ndarray) -> None:
+        """Move on by the leading bits that no later symbol can change."""
+        low, width = self.low[lanes], self.range[lanes]
         while True:
             settled = (low ^ ((low + width) & _FULL)) < _U(1 << 32)
-            moving = np.flatnonzero(settled | (width < _U(1 << 24)))
+            moving = np.flatnonzero(settled | (width < _U(_NARROWEST)))
             if not len(moving):
                 return
             lanes, low, width, settled = lanes[moving], low[moving], width[moving], settled[moving]
-            width = np.where(settled, width, (_FULL - low + _U(1)) & _U(0xFFFFFF))
+            width = np.where(settled, width, (_FULL - low + _U(1)) & _U(_NARROWEST - 1))
             if self.reading:
                 self.code[lanes] = ((self.code[lanes] << _U(16)) & _FULL) | self.data[self.at[lanes]]
             else:
@@ -123,6 +127,8 @@ class _Counts:
                 digit = ids >> 12 - 4 * level & 15
             count = counts[each, digit]
             coder.narrow(lanes, upto[each, digit] - count, count, total)
+            if level % 2:
+                coder.settle(lanes)
             rows = rows << 4 | digit
         return rows & MAX_ID - 1
 
@@ -140,6 +146,7 @@ def _is_next(coder: _Range, lanes: np.ndarray, signals: np.ndarray, weights: np.
     share = _SQUASH[np.clip(mixed, -2047, 2047) + 2047]
     hit = coder.target(lanes, _U(_ONE)) < share if coder.reading else known
     coder.narrow(lanes, np.where(hit, 0, share), np.where(hit, share, _ONE - share), _U(_ONE))
+    coder.settle(lanes)
     weights[:, lanes] = own + ((signals * (hit * _ONE - share)) >> _LEARN)
     return hit
 
