@@ -3,18 +3,19 @@
 Plan shape, for a key with a carried text attribute (municipality with its
 province):
 
-1. Hash aggregation per ``(key, date, carried value)``. Map-side partial
-   aggregation collapses repeated rows of hot keys before the first shuffle,
-   and every buffer is a fixed-width sum, so it stays a hash aggregate.
-2. The much smaller result is shuffled by the key alone, and the carried
-   value (the smallest in binary order) and the sums are merged per
-   ``(key, date)`` inside each partition. Taking ``min`` of a string needs a
-   sort-based aggregate, which therefore only ever sees pre-aggregated rows.
-
-The output stays hash-partitioned by the key and sorted by ``(key, date)``,
-which is exactly what the rolling window frames and per-key summaries need,
-so they add no further shuffle. A key never has more daily rows than there
-are calendar days, so no partition of this stage can be skewed by a hot key.
+1. The rows are dealt to tasks by key and date, which spreads the rows of a hot
+   key, and summed there per ``(key, date, carried value)``: every buffer is a
+   fixed-width sum, so this stays a hash aggregate. The carried value (the
+   smallest in binary order) and the sums are then merged per ``(key, date)``.
+   Taking ``min`` of a string needs a sort-based aggregate, which therefore
+   only ever sees pre-aggregated rows.
+2. The much smaller result is dealt by the key alone.
+
+The number of tasks grows with the rows (``operators.tasks``). The output is
+hash-partitioned by the key, which is what the rolling window frames and
+per-key summaries need, so they add no further shuffle. A key never has more
+daily rows than there are calendar days, so no partition of this stage can be
+skewed by a hot key.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollstats.functions.measures import key_text, spread_measures
+from rollstats.operators.tasks import deal_scanned, tasks_for
 from rollstats.schema import MEASURES
 
 
@@ -38,7 +40,8 @@ def _wide(reports: DataFrame, key: str | None, carry: str | None) -> DataFrame:
     return reports.select(*cols)
 
 
-def daily_totals(reports: DataFrame, key: str = "municipality", carry: str | None = "province") -> DataFrame:
+def daily_totals(reports: DataFrame, key: str = "municipality", carry: str | None = "province",
+                 tasks: int | None = None) -> DataFrame:
     """One row per ``(key, date)`` with any report row.
 
     NULL and '' keys are the one key ''. Each measure sums ``number`` over the
@@ -46,14 +49,17 @@ def daily_totals(reports: DataFrame, key: str = "municipality", carry: str | Non
     count again) as 64-bit integers. ``carry``, when given, is the smallest
     value of that column among the day's rows in binary order, NULL as ''.
     Columns: key, date, [carry], hospital_admissions, cases, deaths.
+
+    With a ``carry``, the rows are counted for the number of ``tasks``, unless it is given.
     """
     wide = _wide(reports, key, carry)
     sums = [F.sum(m).alias(m) for m in MEASURES]
     if carry is None:
         return wide.groupBy(key, "date").agg(*sums).select(key, "date", *MEASURES)
-    pre = wide.groupBy(key, "date", carry).agg(*sums)
-    merged = pre.repartition(key).groupBy(key, "date").agg(F.min(carry).alias(carry), *sums)
-    return merged.select(key, "date", carry, *MEASURES)
+    tasks = tasks or tasks_for(reports)
+    pre = deal_scanned(wide, tasks, key, "date").groupBy(key, "date", carry).agg(*sums)
+    merged = pre.groupBy(key, "date").agg(F.min(carry).alias(carry), *sums)
+    return merged.select(key, "date", carry, *MEASURES).repartition(tasks, key)
 
 
 def national_daily_totals(reports: DataFrame, key: str = "municipality") -> DataFrame:

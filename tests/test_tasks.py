@@ -20,3 +20,10 @@ def test_tasks_grow_with_the_rows(spark, small_shares):
 def test_history_deals_sums_once_and_never_windows(spark, sf_small, small_shares):
     history = jobs.statistics_history(spark, sf_small)
     assert history.rdd.getNumPartitions() == tasks.tasks_for(jobs.read_case_reports(spark, sf_small)) > 8
+
+
+@pytest.mark.parametrize("job", [
+    jobs.rolling_moments_float,
+])
+def test_windows_are_dealt_to_more_tasks(spark, sf_small, small_shares, job):
+    assert job(spark, sf_small).rdd.getNumPartitions() == tasks.tasks_for(jobs.read_case_reports(spark, sf_small)) > 8
