@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from rollstats.functions.measures import key_text, spread_measures, square_exact
 from rollstats.operators.rolling import statistics_from_sums
+from rollstats.operators.tasks import deal_scanned, tasks_for
 from rollstats.schema import MEASURES
 
 
@@ -74,11 +75,12 @@ def delay_report(reports: DataFrame, size: int = 7, key: str = "municipality") -
     arrived = reports.join(marks, "published_at", "left").select(
         key_text(key).alias(key), "date", F.greatest("date", F.coalesce("_seen_max", "date")).alias("seen")
     )
-    days = arrived.groupBy(key, "date", "seen").agg(F.count(F.lit(1)).alias("rows"))
-    late = F.datediff("seen", "date")
-    rows = days.groupBy(late.alias("late")).agg(F.sum("rows").alias("rows"))
+    rows = arrived.groupBy(F.datediff("seen", "date").alias("late")).agg(F.count(F.lit(1)).alias("rows"))
+    span = lambda last, first: (F.max(last).alias("last"), F.min(first).alias("first"))
+    tasks = tasks_for(reports)
+    days = deal_scanned(arrived, tasks, key, "date").groupBy(key, "date").agg(*span("seen", "seen")).repartition(tasks, key)
     ends = F.explode(F.sequence("date", F.date_add("date", size - 1))).alias("end")
-    windows = days.select(key, ends, "seen").groupBy(key, "end").agg(F.max("seen").alias("last"), F.min("seen").alias("first"))
+    windows = days.select(key, ends, "last", "first").groupBy(key, "end").agg(*span("last", "first"))
     by_window = windows.select(F.explode(F.array(
         F.struct(F.datediff("last", "end").alias("late"), F.lit(1).alias("incomplete"), F.lit(0).alias("lost")),
         F.struct(F.datediff("first", "end").alias("late"), F.lit(0).alias("incomplete"), F.lit(1).alias("lost")),

@@ -27,3 +27,11 @@ def test_history_deals_sums_once_and_never_windows(spark, sf_small, small_shares
 ])
 def test_windows_are_dealt_to_more_tasks(spark, sf_small, small_shares, job):
     assert job(spark, sf_small).rdd.getNumPartitions() == tasks.tasks_for(jobs.read_case_reports(spark, sf_small)) > 8
+
+
+def test_delay_report_deals_windows_in_their_task(spark, sf_small, small_shares, capsys):
+    jobs.watermark_delay_report(spark, sf_small).explain()
+    plan = capsys.readouterr().out
+    # Days are dealt by municipality, and their windows are summed without another shuffle.
+    assert "REPARTITION_BY_NUM" in plan and "hashpartitioning(municipality" in plan
+    assert not [line for line in plan.splitlines() if "Exchange" in line and "end#" in line]
