@@ -63,15 +63,19 @@ def statistics_long_form(stats: DataFrame, key: str = "municipality", carry: tup
 def revised_statistics(old: DataFrame, new: DataFrame, key: str = "municipality") -> DataFrame:
     """Rows of ``old`` whose current value, mean or deviation differs in ``new``.
 
-    Both are long-form statistics; rows found in only one of them are left out.
+    Both are long-form statistics, with one row per key, window and measure; rows
+    found in only one of them are left out. They are put side by side by grouping,
+    so statistics that are already dealt by key aren't shuffled again.
     """
     values = ("current", "avg", "stddev")
     index = [key, "window_end", "measure"]
-    before, after = (
-        df.select(*index, *[F.col(v).alias(f"{name}_{v}") for v in values]) for name, df in (("old", old), ("new", new))
-    )
+    both = old.select(*index, *values, F.lit(True).alias("_old")).unionByName(new.select(*index, *values, F.lit(False).alias("_old")))
+    sides = (("old", F.col("_old")), ("new", ~F.col("_old")))
+    found = both.groupBy(*index).agg(
+        F.count(F.lit(1)).alias("_found"), *[F.max(F.when(side, F.col(v))).alias(f"{name}_{v}") for name, side in sides for v in values]
+    ).where("_found = 2")
     changed = reduce(Column.__or__, (~F.col(f"old_{v}").eqNullSafe(F.col(f"new_{v}")) for v in values))
-    return before.join(after, index).where(changed).select(*index, *[f"{name}_{v}" for v in values for name in ("old", "new")])
+    return found.where(changed).select(*index, *[f"{name}_{v}" for v in values for name in ("old", "new")])
 
 
 def rising_keys(trailing: DataFrame, key: str = "municipality", measure: str = "cases", days: int = 7, top: int = 10) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from rollstats import operators as ops
 from rollstats.operators import lateness
+from rollstats.operators.tasks import tasks_for
 from rollstats.functions.timefmt import instant_text_date_part, instant_text_to_date
 from rollstats.session import scratch_path
 from rollstats.sources import exports, feed
@@ -122,8 +123,10 @@ def statistics_revisions(spark: SparkSession, tables_dir: str, cut: str = "2020-
     publications changed, with the old and the new values."""
     reports = read_case_reports(spark, tables_dir)
     known = reports.where(F.col("published_at") < F.lit(cut).cast("timestamp"))
+    # The same number of tasks keeps a municipality's old and new statistics in one task.
+    tasks = tasks_for(reports)
     old, new = (
-        ops.statistics_long_form(ops.rolling_statistics(ops.daily_totals(r, key=KEY, carry="province")), KEY, CARRY)
+        ops.statistics_long_form(ops.rolling_statistics(ops.daily_totals(r, key=KEY, carry="province", tasks=tasks)), KEY, CARRY)
         for r in (known, reports)
     )
     return ops.revised_statistics(old, new, KEY)
