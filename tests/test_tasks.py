@@ -42,3 +42,8 @@ def test_delay_report_deals_windows_in_their_task(spark, sf_small, small_shares,
     # Days are dealt by municipality, and their windows are summed without another shuffle.
     assert "REPARTITION_BY_NUM" in plan and "hashpartitioning(municipality" in plan
     assert not [line for line in plan.splitlines() if "Exchange" in line and "end#" in line]
+
+
+def test_export_is_written_by_more_tasks(spark, sf_small, small_shares, tmp_path):
+    jobs.statistics_export(spark, sf_small, str(tmp_path / "export"))
+    assert len(list((tmp_path / "export").glob("part-*"))) > 8
