@@ -32,6 +32,7 @@ def test_history_deals_sums_once_and_never_windows(spark, sf_small, small_shares
     jobs.peak_windows,
     jobs.rolling_statistics,
     jobs.trailing_statistics,
+    jobs.weekly_statistics,
 ])
 def test_windows_are_dealt_to_more_tasks(spark, sf_small, small_shares, job):
     assert job(spark, sf_small).rdd.getNumPartitions() == tasks.tasks_for(jobs.read_case_reports(spark, sf_small)) > 8
