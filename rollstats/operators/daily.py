@@ -4,11 +4,8 @@ Plan shape, for a key with a carried text attribute (municipality with its
 province):
 
 1. The rows are dealt to tasks by key and date, which spreads the rows of a hot
-   key, and summed there per ``(key, date, carried value)``: every buffer is a
-   fixed-width sum, so this stays a hash aggregate. The carried value (the
-   smallest in binary order) and the sums are then merged per ``(key, date)``.
-   Taking ``min`` of a string needs a sort-based aggregate, which therefore
-   only ever sees pre-aggregated rows.
+   key, and summed there per ``(key, date)`` in one aggregate. Each further
+   aggregate in that task would hold all of its groups in memory once more.
 2. The much smaller result is dealt by the key alone.
 
 The number of tasks grows with the rows (``operators.tasks``). The output is
@@ -57,9 +54,8 @@ def daily_totals(reports: DataFrame, key: str = "municipality", carry: str | Non
     if carry is None:
         return wide.groupBy(key, "date").agg(*sums).select(key, "date", *MEASURES)
     tasks = tasks or tasks_for(reports)
-    pre = deal_scanned(wide, tasks, key, "date").groupBy(key, "date", carry).agg(*sums)
-    merged = pre.groupBy(key, "date").agg(F.min(carry).alias(carry), *sums)
-    return merged.select(key, "date", carry, *MEASURES).repartition(tasks, key)
+    summed = deal_scanned(wide, tasks, key, "date").groupBy(key, "date").agg(F.min(carry).alias(carry), *sums)
+    return summed.select(key, "date", carry, *MEASURES).repartition(tasks, key)
 
 
 def national_daily_totals(reports: DataFrame, key: str = "municipality") -> DataFrame:

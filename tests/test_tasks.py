@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from rollstats.operators import tasks
@@ -49,3 +51,13 @@ def test_delay_report_deals_windows_in_their_task(spark, sf_small, small_shares,
 def test_export_is_written_by_more_tasks(spark, sf_small, small_shares, tmp_path):
     jobs.statistics_export(spark, sf_small, str(tmp_path / "export"))
     assert len(list((tmp_path / "export").glob("part-*"))) > 8
+
+
+@pytest.mark.parametrize("job", [
+    jobs.rolling_statistics,
+])
+def test_a_day_is_summed_in_one_aggregate(spark, sf_small, capsys, job):
+    job(spark, sf_small).explain()
+    # Sums per province before those per day would hold the groups of a task twice.
+    plan = re.sub(r"#\d+", "", capsys.readouterr().out)
+    assert "Aggregate(key" in plan and "keys=[municipality, date, province]" not in plan
