@@ -58,6 +58,7 @@ def test_export_is_written_by_more_tasks(spark, sf_small, small_shares, tmp_path
     jobs.statistics_long_form,
     jobs.fortnight_rolling_statistics,
     jobs.latest_statistics,
+    jobs.peak_windows,
 ])
 def test_a_day_is_summed_in_one_aggregate(spark, sf_small, capsys, job):
     job(spark, sf_small).explain()
