@@ -110,8 +110,12 @@ def _summed_by_publication(reports: DataFrame, key: str, carry: str) -> DataFram
 def rolling_statistics_as_streamed(reports: DataFrame, delay_days: int = 0, size: int = 7, key: str = "municipality",
                                    carry: str = "province", marks: DataFrame | None = None) -> DataFrame:
     """Rolling statistics in which each window holds only the rows that it
-    was still open for: daily totals and statistics per window."""
-    marked = with_first_open_window(_summed_by_publication(reports, key, carry), delay_days, size, marks=marks)
+    was still open for: daily totals and statistics per window.
+
+    The summed rows are dealt by key before they are expanded into their windows,
+    so the expanded rows are never shuffled."""
+    summed = _summed_by_publication(reports, key, carry).repartition(tasks_for(reports), key)
+    marked = with_first_open_window(summed, delay_days, size, marks=marks)
     ends = F.explode(F.sequence(F.col("date"), F.date_add("date", size - 1)))
     rows = marked.select("*", ends.alias("window_end")).where("window_end >= _first_open")
     daily = rows.groupBy(key, "window_end", "date").agg(F.min(carry).alias(carry),

@@ -110,3 +110,10 @@ def test_late_rows_report(spark):
     reports = spark.createDataFrame([r for b in BATCHES for r in b], REPORT_SCHEMA)
     late = lateness.late_report_rows(reports).collect()
     assert [(str(r.date), r.missed_windows, r.all_missed) for r in late] == [("2020-07-02", 2, False)]
+
+
+def test_expanded_rows_are_not_shuffled(spark, capsys):
+    reports = spark.createDataFrame(sum(BATCHES, []), REPORT_SCHEMA)
+    lateness.rolling_statistics_as_streamed(reports).explain()
+    plan = capsys.readouterr().out
+    assert "window_end" in plan and not [line for line in plan.splitlines() if "Exchange" in line and "window_end" in line]
