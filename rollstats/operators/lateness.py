@@ -99,8 +99,10 @@ def delay_report(reports: DataFrame, size: int = 7, key: str = "municipality") -
     )
 
 
-def _summed_by_publication(reports: DataFrame, key: str, carry: str) -> DataFrame:
-    """Wide sums per publication, key, date and carried value (a hash aggregate)."""
+def summed_by_publication(reports: DataFrame, key: str = "municipality", carry: str = "province") -> DataFrame:
+    """Wide sums per publication, key, date and carried value (a hash aggregate).
+
+    The windows of ``statistics_of_publications`` and ``days_of_publications`` are built from these."""
     spread = spread_measures("type", "number")
     wide = reports.select("published_at", "date", key_text(key).alias(key), key_text(carry).alias(carry),
                           *[spread[m].alias(m) for m in MEASURES])
@@ -110,12 +112,18 @@ def _summed_by_publication(reports: DataFrame, key: str, carry: str) -> DataFram
 def rolling_statistics_as_streamed(reports: DataFrame, delay_days: int = 0, size: int = 7, key: str = "municipality",
                                    carry: str = "province", marks: DataFrame | None = None) -> DataFrame:
     """Rolling statistics in which each window holds only the rows that it
-    was still open for: daily totals and statistics per window.
+    was still open for: daily totals and statistics per window."""
+    sums = summed_by_publication(reports, key, carry)
+    return statistics_of_publications(sums, tasks_for(reports), delay_days, size, key, carry, marks)
+
+
+def statistics_of_publications(sums: DataFrame, tasks: int, delay_days: int = 0, size: int = 7, key: str = "municipality",
+                               carry: str = "province", marks: DataFrame | None = None) -> DataFrame:
+    """``rolling_statistics_as_streamed`` of rows that are summed by publication already.
 
-    The summed rows are dealt by key before they are expanded into their windows,
+    They are dealt to ``tasks`` by key before they are expanded into their windows,
     so the expanded rows are never shuffled."""
-    summed = _summed_by_publication(reports, key, carry).repartition(tasks_for(reports), key)
-    marked = with_first_open_window(summed, delay_days, size, marks=marks)
+    marked = with_first_open_window(sums.repartition(tasks, key), delay_days, size, marks=marks)
     ends = F.explode(F.sequence(F.col("date"), F.date_add("date", size - 1)))
     rows = marked.select("*", ends.alias("window_end")).where("window_end >= _first_open")
     daily = rows.groupBy(key, "window_end", "date").agg(F.min(carry).alias(carry),
@@ -137,6 +145,12 @@ def rolling_statistics_as_streamed(reports: DataFrame, delay_days: int = 0, size
 def daily_totals_as_streamed(reports: DataFrame, delay_days: int = 0, key: str = "municipality",
                              carry: str = "province", marks: DataFrame | None = None) -> DataFrame:
     """Daily totals without the rows whose day was closed when they arrived."""
-    marked = with_first_open_window(_summed_by_publication(reports, key, carry), delay_days, size=1, marks=marks)
+    return days_of_publications(summed_by_publication(reports, key, carry), delay_days, key, carry, marks)
+
+
+def days_of_publications(sums: DataFrame, delay_days: int = 0, key: str = "municipality", carry: str = "province",
+                         marks: DataFrame | None = None) -> DataFrame:
+    """``daily_totals_as_streamed`` of rows that are summed by publication already."""
+    marked = with_first_open_window(sums, delay_days, size=1, marks=marks)
     accepted = marked.where(F.col("missed_windows") == 0)
     return accepted.groupBy(key, "date").agg(F.min(carry).alias(carry), *[F.sum(m).alias(m) for m in MEASURES])

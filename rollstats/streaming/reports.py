@@ -28,33 +28,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollstats.operators import lateness
-from rollstats.schema import REPORT_SCHEMA
+from rollstats.operators.tasks import tasks_for_count
+from rollstats.schema import MEASURES, REPORT_SCHEMA
 from rollstats.sources.maintained import read_maintained, replace_partitions
 
-_OPEN = "published_at timestamp, date date, municipality string, province string, type string, number long, batch_id long"
+_OPEN = ", ".join(["published_at timestamp, date date, municipality string, province string", *[f"{m} long" for m in MEASURES], "batch_id long"])
 _PUBLICATIONS = "published_at timestamp, date date, batch_id long"
 
 
 @dataclass(frozen=True)
 class WindowJob:
-    """What a report stream computes: ``result(rows, delay_days=, marks=)`` has
-    one row per key and window, whose last day is in column ``end``."""
+    """What a report stream computes: ``of_sums(sums, delay_days=, marks=)`` turns rows
+    summed by publication into one row per key and window, whose last day is in column ``end``."""
 
-    result: Callable[..., DataFrame]
+    of_sums: Callable[..., DataFrame]
     end: str
     size: int
     delay_days: int
 
+    def result(self, reports: DataFrame, **lateness_of: object) -> DataFrame:
+        """The same for report rows."""
+        return self.of_sums(lateness.summed_by_publication(reports), **lateness_of)
+
 
 def rolling_statistics_job(delay_days: int = 60, size: int = 7) -> WindowJob:
-    def result(rows: DataFrame, **lateness_of: object) -> DataFrame:
-        return lateness.rolling_statistics_as_streamed(rows, size=size, **lateness_of)
+    def of_sums(sums: DataFrame, **lateness_of: object) -> DataFrame:
+        # A summed row stands for a report row of each measure.
+        tasks = tasks_for_count(sums.sparkSession, len(MEASURES) * sums.count())
+        return lateness.statistics_of_publications(sums, tasks, size=size, **lateness_of)
 
-    return WindowJob(result, "window_end", size, delay_days)
+    return WindowJob(of_sums, "window_end", size, delay_days)
 
 
 def daily_totals_job(delay_days: int = 0) -> WindowJob:
-    return WindowJob(lateness.daily_totals_as_streamed, "date", 1, delay_days)
+    return WindowJob(lateness.days_of_publications, "date", 1, delay_days)
 
 
 def read_report_files(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -109,15 +116,14 @@ def start_report_stream(reports: DataFrame, job: WindowJob, table_dir: str, chec
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         open_rows, publications = _state(spark, table_dir, batch_id - 1)
         start = _first_open(lateness.arrival_watermarks(publications), job)
-        of_row = [c for c in open_rows.columns if c != "number"]
-        arrived = batch.groupBy(*of_row).agg(F.sum("number").alias("number"))
-        rows = open_rows.unionByName(arrived).persist()
-        publications = publications.unionByName(arrived.groupBy("published_at").agg(F.max("date").alias("date")))
+        # The reports are read and summed once; all that follows starts from the stored sums.
+        rows = open_rows.unionByName(lateness.summed_by_publication(batch)).persist()
+        publications = publications.unionByName(rows.select("published_at", "date"))
         publications = publications.groupBy("published_at").agg(F.max("date").alias("date")).persist()
         try:
             marks = lateness.arrival_watermarks(publications)
             stop = _first_open(marks, job)
-            windows = job.result(rows, delay_days=job.delay_days, marks=marks)
+            windows = job.of_sums(rows, delay_days=job.delay_days, marks=marks)
             closed = windows.where(F.col(job.end) < stop) if stop else windows.limit(0)
             _write_closed(closed.where(F.col(job.end) >= start) if start else closed, table_dir, batch_id)
             _keep_state(rows, publications, stop, job, table_dir, batch_id)
@@ -139,7 +145,7 @@ def flush(spark: SparkSession, table_dir: str, job: WindowJob) -> None:
     rows, publications = _state(spark, table_dir, max(stored))
     marks = lateness.arrival_watermarks(publications)
     start = _first_open(marks, job)
-    windows = job.result(rows, delay_days=job.delay_days, marks=marks)
+    windows = job.of_sums(rows, delay_days=job.delay_days, marks=marks)
     _write_closed(windows.where(F.col(job.end) >= start) if start else windows, table_dir, max(stored) + 1)
 
 

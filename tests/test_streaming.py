@@ -117,3 +117,12 @@ def test_expanded_rows_are_not_shuffled(spark, capsys):
     lateness.rolling_statistics_as_streamed(reports).explain()
     plan = capsys.readouterr().out
     assert "window_end" in plan and not [line for line in plan.splitlines() if "Exchange" in line and "window_end" in line]
+
+
+def test_reports_are_kept_as_sums_of_their_publication(spark):
+    """Made-up counts of three measures, some of them twice, are one row of the state."""
+    day, pub = dt.date(2020, 7, 1), dt.datetime(2020, 7, 2)
+    rows = [(day, "A", "P", kind, n, None, None, pub) for kind in ("Totaal", "Ziekenhuisopname", "Overleden") for n in (1, 2)]
+    _, flushed, tables = _run(spark, [rows], streams.daily_totals_job())
+    assert spark.read.parquet(f"{tables}/open-0").count() == 1
+    assert flushed.select("cases", "hospital_admissions", "deaths").collect() == [(3, 3, 3)]
